@@ -9,7 +9,7 @@ not one complete JSON object is flagged and yields no fields at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -97,15 +97,22 @@ def is_json_object(raw: Column, parsed: Column) -> Column:
     )
 
 
-def decode_payload(raw: Column | str) -> Column:
-    """Decode a stored payload into a struct of typed fields plus ``malformed``.
+def parse_payload(raw: Column | str) -> Column:
+    """Parse a stored payload with the payload schema (a corrupt-record field included)."""
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.from_json(raw, STORED_PAYLOAD_JSON, JSON_OPTIONS)
+
+
+def typed_payload(parsed: Column, raw: Column) -> Column:
+    """The cleaned payload struct from an already parsed payload, plus ``malformed``.
 
     Fields: order fields, ``items`` in stored order, ``review_score`` and ``col4``
     as whole numbers, the resolved ``score`` (review_score unless absent or 0,
-    then col4, as a double) and ``review_id``.
+    then col4, as a double) and ``review_id``. ``parsed`` should be a column of
+    its own (see ``decode_payload``): Spark does not share a subexpression that
+    only occurs inside conditional branches, so an inline parse would run once
+    per field.
     """
-    raw = F.col(raw) if isinstance(raw, str) else raw
-    parsed = F.from_json(raw, STORED_PAYLOAD_JSON, JSON_OPTIONS)
     ok = is_json_object(raw, parsed)
 
     def field(expr: Column, name: str) -> Column:
@@ -127,15 +134,22 @@ def decode_payload(raw: Column | str) -> Column:
     )
 
 
-def decode_topic_value(raw: Column | str) -> Column:
-    """Decode a topic message value (UTF-8 JSON bytes or text) into a typed event.
+def decode_payload(df: DataFrame, raw: str = "payload", out: str = "p") -> DataFrame:
+    """Add ``out``: the decoded payload of column ``raw``, parsed once per row."""
+    tmp = f"__{out}_json"
+    return df.withColumn(tmp, parse_payload(raw)).withColumn(out, typed_payload(F.col(tmp), F.col(raw))).drop(tmp)
 
-    Returns a struct with ``parsed`` and the event fields; ``occurred_at`` and
-    ``ingested_at`` are read from ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text.
-    """
+
+def parse_topic_value(raw: Column | str) -> Column:
+    """Parse a topic message value (UTF-8 bytes or text) with the message schema."""
     raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.from_json(raw.cast("string"), TOPIC_VALUE_JSON, JSON_OPTIONS)
+
+
+def typed_topic_value(parsed: Column, raw: Column) -> Column:
+    """The decoded message struct (``parsed`` flag and event fields) from an
+    already parsed value; times are read from ``yyyy-MM-dd HH:mm:ss[.ffffff]``."""
     text = raw.cast("string")
-    parsed = F.from_json(text, TOPIC_VALUE_JSON, JSON_OPTIONS)
     ok = is_json_object(text, parsed)
     p = parsed["payload"]
 
@@ -157,6 +171,14 @@ def decode_topic_value(raw: Column | str) -> Column:
     )
 
 
+def decode_topic_value(df: DataFrame, raw: str = "value", out: str = "d") -> DataFrame:
+    """Add ``out``: the decoded message of column ``raw``, parsed once per row."""
+    tmp = f"__{out}_json"
+    return df.withColumn(tmp, parse_topic_value(raw)).withColumn(
+        out, typed_topic_value(F.col(tmp), F.col(raw))
+    ).drop(tmp)
+
+
 def encode_event_json(envelope: list[Column], payload: list[Column], keep_nulls: bool,
                       time_format: str = TIME_TEXT_FORMAT) -> Column:
     """Serialise an event as JSON text with a nested ``payload`` object.

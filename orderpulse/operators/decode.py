@@ -13,7 +13,7 @@ PAYLOAD_COLUMN = "p"
 
 def decode_stored(events: DataFrame) -> DataFrame:
     """Add ``p``: the decoded payload struct (see ``decode_payload``)."""
-    return events.withColumn(PAYLOAD_COLUMN, decode_payload(F.col("payload")))
+    return decode_payload(events, "payload", PAYLOAD_COLUMN)
 
 
 def p(field: str) -> Column:

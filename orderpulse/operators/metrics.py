@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.money import EXACT, exact_sum, round_money
+from orderpulse.functions.money import exact_sum, ratio, round_money
 
 
 def placed(fct_events: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def total_revenue(fct_events: DataFrame) -> DataFrame:
 
 def average_order_value(fct_events: DataFrame) -> DataFrame:
     """``avg_order_value``: revenue over placed facts that carry a value, to cents."""
-    avg = F.try_divide(exact_sum("order_value"), F.count("order_value").cast(EXACT))
-    return placed(fct_events).agg(round_money(avg).alias("avg_order_value"))
+    avg = ratio(exact_sum("order_value"), F.count("order_value"), 2)
+    return placed(fct_events).agg(avg.alias("avg_order_value"))
 
 
 def total_states(fct_events: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def review_score_distribution(fct_reviews: DataFrame) -> DataFrame:
     aggs = [F.count_if(F.col("review_score") == s).alias(f"s{s}") for s in range(1, 6)]
     counts = fct_reviews.agg(F.count(F.lit(1)).alias("total"), *aggs)
     rows = F.array(*[F.struct(F.lit(s).alias("review_score"), F.col(f"s{s}").alias("reviews")) for s in range(1, 6)])
-    share = F.round(F.try_divide(F.col("reviews").cast(EXACT), F.col("total").cast(EXACT)), 4).cast("double")
+    share = ratio("reviews", "total", 4)
     return counts.select("total", F.inline(rows)).select(
         F.col("review_score").cast("int").alias("review_score"), F.col("reviews").cast("bigint").alias("reviews"),
         share.alias("share"),
@@ -136,7 +136,7 @@ def dashboard_kpis(fct_events: DataFrame, fct_order_items: DataFrame) -> DataFra
     )
     return folded.select(
         round_money("rev").alias("total_revenue"),
-        round_money(F.try_divide(F.col("rev"), F.col("n_valued").cast(EXACT))).alias("avg_order_value"),
+        ratio("rev", "n_valued", 2).alias("avg_order_value"),
         F.coalesce(F.col("total_states"), F.lit(0)).cast("bigint").alias("total_states"),
         F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
         "top_category", F.col("top_category_revenue").cast("double").alias("top_category_revenue"),

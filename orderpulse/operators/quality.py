@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.columns import non_empty
+from orderpulse.functions.money import ratio
 from orderpulse.functions.scores import truncated_score
 from orderpulse.operators.decode import is_order_row, is_review_row, is_type, p
 
@@ -139,8 +140,8 @@ def quality_report(decoded: DataFrame, now=None) -> DataFrame:
     ])
     report = totals.select(F.inline(rows))
     dropped = F.col("total") - F.col("passed")
-    pct = F.round(F.try_divide(dropped.cast("decimal(38,10)") * 100, F.col("total").cast("decimal(38,10)")), 1)
+    pct = ratio(dropped, F.col("total"), 1, scale=100)
     return report.select(
         "check", F.col("total").cast("bigint").alias("total"), F.col("passed").cast("bigint").alias("passed"),
-        dropped.cast("bigint").alias("dropped"), pct.cast("double").alias("dropped_pct"),
+        dropped.cast("bigint").alias("dropped"), pct.alias("dropped_pct"),
     )

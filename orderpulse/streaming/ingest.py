@@ -24,9 +24,11 @@ DECODED_FIELDS = (
 def decode_messages(records: DataFrame) -> DataFrame:
     """Every record decoded: ``kafka_partition, kafka_offset, parsed`` and the event
     fields (all NULL when the value is not one JSON object)."""
-    decoded = records.select(
-        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        F.col("key"), F.col("value"), decode_topic_value(F.col("value")).alias("d"),
+    decoded = decode_topic_value(
+        records.select(
+            F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), "key", "value"
+        ),
+        "value", "d",
     )
     return decoded.select(
         "kafka_partition", "kafka_offset", "key", "value", "d.parsed", *[f"d.{c}" for c in DECODED_FIELDS]
