@@ -4,15 +4,19 @@ All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation.
 """
 
-from orderpulse.functions.columns import non_empty, null_if_blank, nan_to_null, present_text
+from orderpulse.functions.columns import nan_to_null, non_empty, null_if_blank
 from orderpulse.functions.ids import batch_event_id, stream_event_id, random_event_id
 from orderpulse.functions.json_codec import (
     decode_payload,
     decode_topic_value,
+    parse_payload,
+    parse_topic_value,
+    typed_payload,
+    typed_topic_value,
     encode_event_json,
     is_json_object,
 )
-from orderpulse.functions.money import exact_sum, round_money
+from orderpulse.functions.money import exact_sum, ratio, round_money
 from orderpulse.functions.scores import resolve_score, truncated_score
 from orderpulse.functions.times import parse_time_text, time_text
 
@@ -20,16 +24,20 @@ __all__ = [
     "non_empty",
     "null_if_blank",
     "nan_to_null",
-    "present_text",
     "batch_event_id",
     "stream_event_id",
     "random_event_id",
     "decode_payload",
     "decode_topic_value",
+    "parse_payload",
+    "parse_topic_value",
+    "typed_payload",
+    "typed_topic_value",
     "encode_event_json",
     "is_json_object",
     "exact_sum",
     "round_money",
+    "ratio",
     "resolve_score",
     "truncated_score",
     "parse_time_text",

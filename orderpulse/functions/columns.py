@@ -25,9 +25,3 @@ def null_if_blank(c: Column | str) -> Column:
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; other values, NULL included, pass through."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))
-
-
-def present_text(c: Column | str) -> Column:
-    """Non-empty text with surrounding spaces, for counting bad values."""
-    c = _col(c)
-    return c.isNotNull() & (F.trim(c) != F.lit(""))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions.columns import null_if_blank
 
 # Upper bound on rows for a lookup table that may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -45,8 +44,3 @@ def left_join_by_key(left: DataFrame, right: DataFrame, key: str, broadcast: boo
         *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols],
     )
     return matched.unionByName(unmatched)
-
-
-def keyed_left_join(left: DataFrame, right: DataFrame, left_key, right_key: str) -> DataFrame:
-    """Left join where the left key is an expression (empty text never matches)."""
-    return left.join(right, null_if_blank(left_key) == F.col(right_key), "left").drop(right_key)

@@ -142,3 +142,38 @@ def dashboard_kpis(fct_events: DataFrame, fct_order_items: DataFrame) -> DataFra
         "top_category", F.col("top_category_revenue").cast("double").alias("top_category_revenue"),
         "peak_week", F.col("peak_week_orders").cast("bigint").alias("peak_week_orders"),
     )
+
+
+def delivery_performance(located: DataFrame) -> DataFrame:
+    """``customer_state, delivered_orders, avg_delivery_days, late_orders, late_share``.
+
+    ``located`` holds orders joined to customers (one row per match). Only
+    orders delivered no earlier than they were placed count; delivery days are
+    measured from purchase to customer delivery, late means delivered after the
+    estimated date. NULL state is its own group.
+    """
+    purchase, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    done = located.filter(delivered.isNotNull() & purchase.isNotNull() & (delivered >= purchase))
+    seconds = F.unix_micros(delivered.cast("timestamp")) - F.unix_micros(purchase.cast("timestamp"))
+    late = F.col("order_estimated_delivery_date").isNotNull() & (delivered > F.col("order_estimated_delivery_date"))
+    grouped = done.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum(seconds.cast("decimal(38,0)")).alias("__micros"),
+        F.count_if(late).alias("late_orders"),
+    )
+    return grouped.select(
+        "customer_state", "delivered_orders",
+        ratio(F.col("__micros") / F.lit(86_400_000_000), "delivered_orders", 2).alias("avg_delivery_days"),
+        "late_orders", ratio("late_orders", "delivered_orders", 4).alias("late_share"),
+    )
+
+
+def category_monthly_revenue(fct_order_items: DataFrame) -> DataFrame:
+    """``month, category, revenue, items, orders``: item revenue per category and
+    calendar month of the order's purchase; NULL category is its own group."""
+    return (
+        fct_order_items.filter(F.col("occurred_at").isNotNull())
+        .groupBy(F.trunc(F.col("occurred_at").cast("date"), "month").alias("month"), "category")
+        .agg(round_money(exact_sum("price")).alias("revenue"), F.count(F.lit(1)).alias("items"),
+             F.count_distinct("order_id").alias("orders"))
+    )

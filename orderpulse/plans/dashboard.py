@@ -140,3 +140,14 @@ wk AS (
 )
 SELECT head.*, cat.top_category, cat.top_category_revenue, wk.peak_week, wk.peak_week_orders
 FROM head LEFT JOIN cat ON true LEFT JOIN wk ON true"""
+
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Item revenue, items and orders per category and purchase month."""
+    return metrics.category_monthly_revenue(_items(spark, folder))
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', occurred_at) AS DATE) AS month, category, {money('price')} AS revenue,
+       count(*) AS items, count(DISTINCT order_id) AS orders
+FROM served_items WHERE occurred_at IS NOT NULL GROUP BY 1, 2"""

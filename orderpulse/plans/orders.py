@@ -169,3 +169,32 @@ stages AS (
 SELECT stage, CAST("rows" AS BIGINT) AS "rows" FROM stages
 UNION ALL SELECT 'all_events', CAST(sum("rows") AS BIGINT) FROM stages
   WHERE stage IN ('order_placed', 'order_approved', 'order_shipped', 'order_delivered', 'review_submitted')"""
+
+
+def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, average delivery days and late share per customer state."""
+    ex = read_exports(spark, folder)
+    located = enrich.orders_with_customer(
+        ex.orders.select(*enrich.ORDER_COLUMNS, "order_estimated_delivery_date"), ex.customers
+    )
+    from orderpulse.operators.metrics import delivery_performance as per_state
+
+    return per_state(located)
+
+
+DELIVERY_PERFORMANCE_SQL = """
+WITH located AS (
+  SELECT o.*, c.customer_state FROM shop_orders o
+  LEFT JOIN shoppers c ON o.customer_id = c.customer_id AND o.customer_id <> ''
+),
+done AS (
+  SELECT * FROM located WHERE order_delivered_customer_date IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+    AND order_delivered_customer_date >= order_purchase_timestamp
+)
+SELECT customer_state, count(*) AS delivered_orders,
+       CAST(round(CAST(sum(epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) AS DECIMAL(38,10))
+                  / 86400000000 / count(*), 2) AS DOUBLE) AS avg_delivery_days,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+       CAST(round(CAST(count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date)
+                       AS DECIMAL(38,10)) / count(*), 4) AS DOUBLE) AS late_share
+FROM done GROUP BY customer_state"""

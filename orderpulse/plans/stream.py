@@ -158,12 +158,20 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _facts(spark: SparkSession, folder: str, with_kpis: bool) -> tuple[str, str | None]:
+# Records per micro-batch for the stream-to-facts job. The ingest keeps the
+# consumer's 500-record batches; the fact feed has no such limit, and larger
+# batches spend less time on per-batch overhead.
+FACT_BATCH_RECORDS = 10_000
+
+
+def _facts(spark: SparkSession, folder: str, with_kpis: bool,
+           batch_records: int = FACT_BATCH_RECORDS) -> tuple[str, str | None]:
     root = new_run_dir(spark, "stream-facts")
     topic = _topic(spark, folder, root)
     facts_path, kpis_root = f"{root}/stream_facts", (f"{root}/kpis" if with_kpis else None)
-    _run(stream_facts.start_stream_facts(spark, topic.read_stream(spark), facts_path, f"{root}/ckpt-facts",
-                                         kpis_root))
+    segments = max(1, batch_records // topic.segment_records)
+    _run(stream_facts.start_stream_facts(spark, topic.read_stream(spark, segments), facts_path,
+                                         f"{root}/ckpt-facts", kpis_root))
     return facts_path, kpis_root
 
 
@@ -262,3 +270,25 @@ j AS (
 SELECT order_id, event_type, batch_at, stream_at,
        CASE WHEN NOT in_batch THEN 'stream_only' WHEN NOT in_stream THEN 'batch_only' ELSE 'time_differs' END AS status
 FROM j WHERE NOT in_batch OR NOT in_stream OR batch_at IS DISTINCT FROM stream_at"""
+
+
+def late_messages_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages published after a newer event of the same order."""
+    decoded = ingest.decode_messages(read_table(spark, folder, "topic_messages"))
+    return audit.late_messages_audit(decoded)
+
+
+LATE_MESSAGES_AUDIT_SQL = "WITH " + DECODED_TOPIC_CTE + """,
+rows AS (
+  SELECT d.kafka_partition, d.kafka_offset, decode(m.key) AS k, d.order_id, d.event_type, d.occurred_at
+  FROM topic_decoded d JOIN msg m ON d.kafka_partition = m.kafka_partition AND d.kafka_offset = m.kafka_offset
+  WHERE d.parsed AND d.occurred_at IS NOT NULL
+),
+flagged AS (
+  SELECT *, max(occurred_at) OVER (PARTITION BY kafka_partition, k ORDER BY kafka_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM rows
+)
+SELECT kafka_partition, kafka_offset, order_id, event_type, occurred_at, newest_before,
+       CAST(trunc((epoch_us(newest_before) - epoch_us(occurred_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM flagged WHERE occurred_at < newest_before"""

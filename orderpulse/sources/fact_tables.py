@@ -8,9 +8,6 @@ without duplicating facts. One writer per table at a time is assumed.
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +19,6 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a table folder exists (checked through Hadoop's file system API)."""
     jvm = spark.sparkContext._jvm
@@ -40,7 +31,8 @@ def create_facts(spark: SparkSession, root: str, tables: dict | None = None) ->
     """Create the fact tables that do not exist yet; return the names created.
 
     Existing tables and their rows are left untouched. Each created table gets
-    its schema (an empty Parquet write) and a ``_key.json`` with its key columns.
+    its schema (an empty Parquet write) and its key columns, recorded in a
+    ``_key`` folder inside the table (hidden from readers of the data).
     """
     tables = tables or sc.FACT_TABLES
     created = []
@@ -49,14 +41,18 @@ def create_facts(spark: SparkSession, root: str, tables: dict | None = None) ->
         if exists(spark, path):
             continue
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        local = _local(path)
-        if local is not None:
-            with open(os.path.join(local, "_key.json"), "w") as fh:
-                json.dump({"table": name, "key": list(key)}, fh)
+        spark.createDataFrame([(name, list(key))], "table string, key array<string>").coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{path}/_key")
         created.append(name)
     return created
 
 
+def table_key(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The key columns recorded for a fact table."""
+    return list(spark.read.schema("table string, key array<string>").json(f"{table_path(root, table)}/_key").first()["key"])
+
+
 def seed_fact_table(spark: SparkSession, root: str, table: str, rows: DataFrame) -> None:
     """Adopt existing facts (say, from an earlier sync) as the table's content,
     typed to the declared schema. Used when a serving layer is moved."""
