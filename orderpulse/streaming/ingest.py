@@ -8,12 +8,16 @@ is stored exactly once, and progress is committed only after the write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderpulse.functions.json_codec import decode_topic_value
 
+log = logging.getLogger(__name__)
+
 DECODED_FIELDS = (
     "event_id", "event_type", "occurred_at", "ingested_at", "source", "order_id", "customer_id",
     "customer_state", "customer_city", "order_status", "order_value", "freight_value", "item_count",
@@ -53,14 +57,23 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def ingest_batch(events_root: str, rejects_root: str):
-    """A ``foreachBatch`` function writing events and rejects of one micro-batch."""
+    """A ``foreachBatch`` function writing events and rejects of one micro-batch.
+
+    Rows written are counted while each write runs and logged with running
+    totals, so progress is visible during the ingest.
+    """
+    totals = {"stored": 0, "rejected": 0}
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             decoded = decode_messages(batch)
-            write_batch(stream_event_rows(decoded), events_root, batch_id)
-            write_batch(reject_rows(decoded), rejects_root, batch_id)
+            stored, rejected = Observation(f"stored_{batch_id}"), Observation(f"rejected_{batch_id}")
+            write_batch(stream_event_rows(decoded).observe(stored, F.count(F.lit(1)).alias("n")), events_root, batch_id)
+            write_batch(reject_rows(decoded).observe(rejected, F.count(F.lit(1)).alias("n")), rejects_root, batch_id)
+            totals["stored"] += int(stored.get.get("n", 0))
+            totals["rejected"] += int(rejected.get.get("n", 0))
+            log.info("batch %d: stored so far %d, rejected so far %d", batch_id, totals["stored"], totals["rejected"])
         finally:
             batch.unpersist()
 
