@@ -9,6 +9,8 @@ not one complete JSON object is flagged and yields no fields at all.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -103,17 +105,17 @@ def parse_payload(raw: Column | str) -> Column:
     return F.from_json(raw, STORED_PAYLOAD_JSON, JSON_OPTIONS)
 
 
-def typed_payload(parsed: Column, raw: Column) -> Column:
+def typed_payload(parsed: Column, ok: Column) -> Column:
     """The cleaned payload struct from an already parsed payload, plus ``malformed``.
 
     Fields: order fields, ``items`` in stored order, ``review_score`` and ``col4``
     as whole numbers, the resolved ``score`` (review_score unless absent or 0,
-    then col4, as a double) and ``review_id``. ``parsed`` should be a column of
-    its own (see ``decode_payload``): Spark does not share a subexpression that
-    only occurs inside conditional branches, so an inline parse would run once
-    per field.
+    then col4, as a double) and ``review_id``. ``parsed`` and ``ok`` (the
+    payload is a JSON object) should be columns of their own, as
+    ``decode_payload`` arranges: Spark does not share a subexpression that only
+    occurs inside conditional branches, so an inline parse would run, and be
+    planned, once per field.
     """
-    ok = is_json_object(raw, parsed)
 
     def field(expr: Column, name: str) -> Column:
         return F.when(ok, expr).alias(name)
@@ -134,10 +136,36 @@ def typed_payload(parsed: Column, raw: Column) -> Column:
     )
 
 
+@lru_cache(maxsize=None)
+def _decode_columns(raw: str, out: str, kind: str) -> tuple[Column, Column, Column]:
+    """The three projection steps of a decode, built once per (column, kind).
+
+    Column expressions are unresolved trees, so they can be reused across
+    DataFrames; a streaming job builds them once instead of per micro-batch.
+    """
+    parse, typed = (parse_payload, typed_payload) if kind == "payload" else (parse_topic_value, typed_topic_value)
+    parsed, ok = f"__{out}_json", f"__{out}_ok"
+    return (
+        parse(F.col(raw)).alias(parsed),
+        is_json_object(F.col(raw).cast("string"), F.col(parsed)).alias(ok),
+        typed(F.col(parsed), F.col(ok)).alias(out),
+    )
+
+
+def _decode(df: DataFrame, raw: str, out: str, kind: str) -> DataFrame:
+    """Parse ``raw`` once, flag JSON objects once, then build the typed struct."""
+    parse_col, ok_col, typed_col = _decode_columns(raw, out, kind)
+    keep = [c for c in df.columns if c != out]
+    return (
+        df.select(*keep, parse_col)
+        .select(*keep, f"__{out}_json", ok_col)
+        .select(*keep, typed_col)
+    )
+
+
 def decode_payload(df: DataFrame, raw: str = "payload", out: str = "p") -> DataFrame:
     """Add ``out``: the decoded payload of column ``raw``, parsed once per row."""
-    tmp = f"__{out}_json"
-    return df.withColumn(tmp, parse_payload(raw)).withColumn(out, typed_payload(F.col(tmp), F.col(raw))).drop(tmp)
+    return _decode(df, raw, out, "payload")
 
 
 def parse_topic_value(raw: Column | str) -> Column:
@@ -146,11 +174,9 @@ def parse_topic_value(raw: Column | str) -> Column:
     return F.from_json(raw.cast("string"), TOPIC_VALUE_JSON, JSON_OPTIONS)
 
 
-def typed_topic_value(parsed: Column, raw: Column) -> Column:
+def typed_topic_value(parsed: Column, ok: Column) -> Column:
     """The decoded message struct (``parsed`` flag and event fields) from an
     already parsed value; times are read from ``yyyy-MM-dd HH:mm:ss[.ffffff]``."""
-    text = raw.cast("string")
-    ok = is_json_object(text, parsed)
     p = parsed["payload"]
 
     def field(expr: Column, name: str) -> Column:
@@ -173,10 +199,7 @@ def typed_topic_value(parsed: Column, raw: Column) -> Column:
 
 def decode_topic_value(df: DataFrame, raw: str = "value", out: str = "d") -> DataFrame:
     """Add ``out``: the decoded message of column ``raw``, parsed once per row."""
-    tmp = f"__{out}_json"
-    return df.withColumn(tmp, parse_topic_value(raw)).withColumn(
-        out, typed_topic_value(F.col(tmp), F.col(raw))
-    ).drop(tmp)
+    return _decode(df, raw, out, "topic")
 
 
 def encode_event_json(envelope: list[Column], payload: list[Column], keep_nulls: bool,
