@@ -70,3 +70,24 @@ def test_content_ids_repeat_across_runs(spark, small):
 def test_random_ids_unique_per_row(spark, small):
     ev = event_plans.lifecycle_events(spark, small)
     assert ev.count() == ev.select("event_id").distinct().count()
+
+
+def test_running_max_before_matches_window(spark):
+    from orderpulse.operators.ordering import running_max_before
+
+    # Made-up rows: one hot group holding most rows, NULL values, several partitions.
+    df = spark.range(0, 4000, numPartitions=6).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 13).cast("string")).alias("g"),
+        F.col("id").alias("o"), F.when(F.col("id") % 17 == 0, None).otherwise((F.col("id") * 7919) % 1000).alias("v"),
+    )
+    got = running_max_before(df, ["g"], [F.col("o")], "v", "m").select("g", "o", "m")
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("g", "o", F.max("v").over(w).alias("m"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_numbering_spreads_identical_rows(spark):
+    # Made-up rows that are all identical: positions are still 1..n.
+    df = spark.range(0, 3000, numPartitions=4).select(F.lit(1).alias("k"))
+    got = number_rows(df, [F.col("k")], "pos")
+    assert sorted(r["pos"] for r in got.collect()) == list(range(1, 3001))
