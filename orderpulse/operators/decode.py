@@ -36,8 +36,8 @@ def is_type(event_type: str) -> Column:
 
 def as_decoded(stored: DataFrame) -> DataFrame:
     """Events from the columnar store (nested ``payload`` struct) in the decoded
-    shape: ``p`` with the payload fields, and ``payload`` as JSON text for
-    tie-breaking."""
+    shape: ``p`` with the payload fields. ``payload`` stays the struct; structs
+    compare field by field, so it still breaks ties between copies."""
     payload = F.col("payload")
     p_struct = F.struct(
         F.lit(False).alias("malformed"),
@@ -48,5 +48,5 @@ def as_decoded(stored: DataFrame) -> DataFrame:
     )
     return stored.select(
         "event_id", "event_type", "occurred_at", "ingested_at", "source",
-        F.to_json(payload, {"ignoreNullFields": "true"}).alias("payload"), p_struct.alias(PAYLOAD_COLUMN),
+        payload.alias("payload"), p_struct.alias(PAYLOAD_COLUMN),
     )
