@@ -22,25 +22,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-def left_join_by_key(left: DataFrame, right: DataFrame, key: str, broadcast: bool = False) -> DataFrame:
+def left_join_by_key(left: DataFrame, right: DataFrame, key: str, broadcast: bool = False,
+                     salt_buckets: int = 4096) -> DataFrame:
     """Left outer equi-join on a text key, matching exactly.
 
-    Left rows whose key is NULL or empty can never match. They skip the join and
-    are added back with NULL right-hand columns, so a hot NULL key (a third of
-    the rows, say) never lands in a single shuffle partition. Hot non-NULL keys
-    are split by adaptive execution's skew-join handling.
+    Left rows whose key is NULL or empty can never match. Instead of one shared
+    join key (which would put all of them, a third of the rows say, into a single
+    shuffle partition) they get a surrogate key spread over ``salt_buckets``
+    values and a join condition that is false for them, so they pass through the
+    join unmatched from a single scan. Hot non-empty keys are split by adaptive
+    execution's skew-join handling.
     """
-    jk = "__join_key"
     right_cols = [c for c in right.columns if c != key]
     r = right.filter(F.col(key).isNotNull() & (F.col(key) != "")).select(
-        F.col(key).alias(jk), *right_cols
+        F.col(key).alias("__rk"), *right_cols
     )
     if broadcast:
         r = bounded_broadcast(r)
-    blank = F.col(key).isNull() | (F.col(key) == "")
-    matched = left.filter(~blank).withColumn(jk, F.col(key)).join(r, jk, "left").drop(jk)
-    unmatched = left.filter(blank).select(
-        *left.columns,
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols],
-    )
-    return matched.unionByName(unmatched)
+    valid = F.col(key).isNotNull() & (F.col(key) != "")
+    surrogate = F.concat(F.lit("\u0000"), (F.monotonically_increasing_id() % salt_buckets).cast("string"))
+    keyed = left.withColumn("__lok", valid).withColumn("__lk", F.when(F.col("__lok"), F.col(key)).otherwise(surrogate))
+    joined = keyed.join(r, (F.col("__lk") == F.col("__rk")) & F.col("__lok"), "left")
+    return joined.drop("__lk", "__rk", "__lok")

@@ -44,3 +44,32 @@ def test_type_filter_prunes_store_partitions(spark, small, scratch):
     text = plan(found)
     assert "PartitionFilters: [isnotnull(event_type" in text
     assert found.count() == found.filter(F.col("event_type") == "order_placed").count() > 0
+
+
+def test_lifecycle_events_scan_orders_once(spark, small):
+    text = plan(events.lifecycle_events(spark, small))
+    scans = [line for line in text.splitlines() if line.startswith("Location:") and "shop_orders" in line]
+    assert len(scans) == 1
+    assert text.count("Generate") >= 1
+
+
+def test_blank_keys_do_not_share_one_join_key(spark, small):
+    from pyspark.sql import functions as F
+
+    from orderpulse.operators.joins import left_join_by_key
+
+    # Made-up rows: most keys blank, joined by shuffle (broadcast disabled for the check).
+    left = spark.range(0, 2000).select(
+        F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).when(F.col("id") % 3 == 1, F.lit("")).alias("k"),
+        "id",
+    )
+    right = spark.range(0, 2000, 3).select(F.col("id").cast("string").alias("k"), (F.col("id") * 2).alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left_join_by_key(left, right, "k")
+        rows = joined.collect()
+        assert "SortMergeJoin" in plan(joined)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(rows) == 2000
+    assert all((r["v"] == 2 * r["id"]) if r["id"] % 3 == 0 else r["v"] is None for r in rows)
