@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from orderpulse.operators import enrich
 from orderpulse.plans.sql_common import LINES_CTE, ORDERS_WITH_CUSTOMER_CTE, money
 from orderpulse.sources.exports import read_exports, read_table
 
+log = logging.getLogger(__name__)
+
 ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "price", "freight_value")
 
 
@@ -115,7 +119,10 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     from orderpulse.sources.exports import EXPORT_FILES, load_report
 
     raw = {name: read_table(spark, folder, file) for name, file in EXPORT_FILES.items()}
-    return load_report(raw)
+    report = load_report(raw)
+    for row in report.collect():
+        log.info("loaded %s: %d rows, %d values not typeable", row["table_name"], row["rows"], row["bad_values"])
+    return report
 
 
 _BAD_TIME = """(CASE WHEN {c} IS NOT NULL AND {c} <> '' AND NOT coalesce(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import audit, quality
@@ -9,6 +11,8 @@ from orderpulse.operators.decode import decode_stored
 from orderpulse.plans.sql_common import DECODED_STORE_CTE
 from orderpulse.sources.exports import read_table
 
+log = logging.getLogger(__name__)
+
 # The exports' extract time: the clock for the load-time "not in the future" rule.
 EXTRACT_TIME = "2023-09-01 00:00:00"
 
@@ -17,9 +21,18 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     return decode_stored(read_table(spark, folder, "event_store"))
 
 
+def _log_check(decoded: DataFrame, check: str, now: str) -> None:
+    row = quality.quality_report(decoded, now).filter(f"check = '{check}'").first()
+    log.info("%s: %d/%d passed, %d dropped (%s%%)", check, row["passed"], row["total"], row["dropped"],
+             row["dropped_pct"])
+
+
 def validate_events(spark: SparkSession, folder: str, now: str = EXTRACT_TIME) -> DataFrame:
-    """Stored order events that pass the load-time rule, unchanged."""
-    return quality.validate_events(_decoded(spark, folder), now)
+    """Stored order events that pass the load-time rule, unchanged; logs the
+    total, passed, dropped and dropped percentage."""
+    decoded = _decoded(spark, folder)
+    _log_check(decoded, "validate_events", now)
+    return quality.validate_events(decoded, now)
 
 
 _ORDER_ROWS = "event_type IS DISTINCT FROM 'review_submitted'"
@@ -41,8 +54,11 @@ SELECT {_STORED} FROM scored WHERE {_ORDER_ROWS} AND {_EVENT_RULE}"""
 
 
 def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored review events that name an order and carry a score 1..5, unchanged."""
-    return quality.validate_reviews(_decoded(spark, folder))
+    """Stored review events that name an order and carry a score 1..5, unchanged;
+    logs passed and total."""
+    decoded = _decoded(spark, folder)
+    _log_check(decoded, "validate_reviews", EXTRACT_TIME)
+    return quality.validate_reviews(decoded)
 
 
 VALIDATE_REVIEWS_SQL = "WITH " + DECODED_STORE_CTE + f"""

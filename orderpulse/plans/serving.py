@@ -29,9 +29,13 @@ def load_fct_events(spark: SparkSession, decoded: DataFrame, root: str) -> dict:
     scoped = decoded.filter(is_order_row()).observe(
         gate, F.count(F.lit(1)).alias("total"), F.count_if(_true(order_gate())).alias("valid")
     )
-    result = fact_tables.insert_if_absent(spark, root, "fct_events", facts.fct_events(scoped))
+    keys = Observation("fct_events_keys")
+    candidates = facts.fct_event_candidates(scoped).observe(
+        keys, F.count_if(facts.has_null_key("fct_events")).alias("rejected_null_key")
+    )
+    result = fact_tables.insert_if_absent(spark, root, "fct_events", facts.fact_rows(candidates, "fct_events"))
     stats = gate.get
-    report = {"valid": stats["valid"], "skipped": stats["total"] - stats["valid"], **result}
+    report = {"valid": stats["valid"], "skipped": stats["total"] - stats["valid"], **keys.get, **result}
     log.info("fct_events: %s", report)
     return report
 
@@ -42,9 +46,13 @@ def load_fct_reviews(spark: SparkSession, decoded: DataFrame, root: str) -> dict
     scoped = decoded.filter(is_review_row()).observe(
         gate, F.count(F.lit(1)).alias("total"), F.count_if(_true(review_gate())).alias("valid")
     )
-    result = fact_tables.insert_if_absent(spark, root, "fct_reviews", facts.fct_reviews(scoped))
+    keys = Observation("fct_reviews_keys")
+    candidates = facts.fct_review_candidates(scoped).observe(
+        keys, F.count_if(facts.has_null_key("fct_reviews")).alias("rejected_null_key")
+    )
+    result = fact_tables.insert_if_absent(spark, root, "fct_reviews", facts.fact_rows(candidates, "fct_reviews"))
     stats = gate.get
-    report = {"valid": stats["valid"], "skipped": stats["total"] - stats["valid"], **result}
+    report = {"valid": stats["valid"], "skipped": stats["total"] - stats["valid"], **keys.get, **result}
     log.info("fct_reviews: %s", report)
     return report
 

@@ -9,6 +9,7 @@ and the job stops by itself once everything present at its start is done.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from orderpulse.sources.topic import FileTopic
 from orderpulse.streaming import facts as stream_facts
 from orderpulse.streaming import ingest
 
+log = logging.getLogger(__name__)
+
 PAYLOAD_FIELDS = (
     "order_id", "customer_id", "customer_state", "customer_city", "order_status", "order_value",
     "freight_value", "item_count", "product_category",
@@ -51,6 +54,7 @@ def stream_publish(spark: SparkSession, folder: str, partitions: int = 3) -> Dat
     published = topic.publish(
         messages, [F.col("occurred_at"), F.col("order_id"), stage_rank("event_type")]
     )
+    log.info("published %d records to %s", topic.read(spark).count(), topic.path)
     return published.select("event_id", "key", "value", "partition", F.col("offset").alias("position"))
 
 
@@ -72,6 +76,9 @@ def _ingest(spark: SparkSession, folder: str) -> tuple[str, str]:
     topic = _topic(spark, folder, root)
     events_root, rejects_root = f"{root}/stream_events", f"{root}/rejects"
     _run(ingest.start_ingest(topic.read_stream(spark), events_root, rejects_root, f"{root}/ckpt-ingest"))
+    stored = ingest.read_batches(spark, events_root, ingest.STREAM_EVENT_SCHEMA).count()
+    rejected = ingest.read_batches(spark, rejects_root, ingest.REJECT_SCHEMA).count()
+    log.info("ingest finished: %d stored, %d rejected", stored, rejected)
     return events_root, rejects_root
 
 
