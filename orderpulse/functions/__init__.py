@@ -1,7 +1,8 @@
 """Column expressions shared by the batch and streaming jobs.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation.
+code generation. ``decode_payload`` and ``decode_topic_value`` take and return a
+DataFrame, because they parse the JSON in a projection of its own.
 """
 
 from orderpulse.functions.columns import nan_to_null, non_empty, null_if_blank

@@ -65,17 +65,15 @@ def ingest_batch(events_root: str, rejects_root: str):
     totals = {"stored": 0, "rejected": 0}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            decoded = decode_messages(batch)
-            stored, rejected = Observation(f"stored_{batch_id}"), Observation(f"rejected_{batch_id}")
-            write_batch(stream_event_rows(decoded).observe(stored, F.count(F.lit(1)).alias("n")), events_root, batch_id)
-            write_batch(reject_rows(decoded).observe(rejected, F.count(F.lit(1)).alias("n")), rejects_root, batch_id)
-            totals["stored"] += int(stored.get.get("n", 0))
-            totals["rejected"] += int(rejected.get.get("n", 0))
-            log.info("batch %d: stored so far %d, rejected so far %d", batch_id, totals["stored"], totals["rejected"])
-        finally:
-            batch.unpersist()
+        # A micro-batch is one bounded topic segment: reading it twice (once per
+        # output) is cheaper than caching it.
+        decoded = decode_messages(batch)
+        stored, rejected = Observation(f"stored_{batch_id}"), Observation(f"rejected_{batch_id}")
+        write_batch(stream_event_rows(decoded).observe(stored, F.count(F.lit(1)).alias("n")), events_root, batch_id)
+        write_batch(reject_rows(decoded).observe(rejected, F.count(F.lit(1)).alias("n")), rejects_root, batch_id)
+        totals["stored"] += int(stored.get.get("n", 0))
+        totals["rejected"] += int(rejected.get.get("n", 0))
+        log.info("batch %d: stored so far %d, rejected so far %d", batch_id, totals["stored"], totals["rejected"])
 
     return run
 
