@@ -154,7 +154,8 @@ def delivery_performance(located: DataFrame) -> DataFrame:
     """
     purchase, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     done = located.filter(delivered.isNotNull() & purchase.isNotNull() & (delivered >= purchase))
-    seconds = F.unix_micros(delivered.cast("timestamp")) - F.unix_micros(purchase.cast("timestamp"))
+    # Wall-clock difference of zone-free times, independent of the session zone.
+    seconds = F.timestamp_diff("MICROSECOND", purchase, delivered)
     late = F.col("order_estimated_delivery_date").isNotNull() & (delivered > F.col("order_estimated_delivery_date"))
     grouped = done.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
