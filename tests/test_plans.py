@@ -73,3 +73,15 @@ def test_blank_keys_do_not_share_one_join_key(spark, small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(rows) == 2000
     assert all((r["v"] == 2 * r["id"]) if r["id"] % 3 == 0 else r["v"] is None for r in rows)
+
+
+def test_store_lookup_pushes_nested_and_time_filters(spark, small, scratch):
+    path = f"{scratch}/store"
+    event_store.append_events(events.stream_event_frame(spark, small), path)
+    found = event_store.lookup_events(event_store.read_store(spark, path), "order_placed",
+                                      "2022-11-01 00:00:00", "2022-11-30 23:59:59", customer_state="RJ")
+    text = plan(found)
+    assert "PartitionFilters: [isnotnull(event_type" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")][0]
+    assert "payload.customer_state" in pushed and "occurred_at" in pushed
+    assert found.count() == found.filter(F.col("customer_state") == "RJ").count()
