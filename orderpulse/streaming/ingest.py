@@ -65,14 +65,20 @@ def ingest_batch(events_root: str, rejects_root: str):
     totals = {"stored": 0, "rejected": 0}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch is one bounded topic segment: reading it twice (once per
-        # output) is cheaper than caching it.
+        # A micro-batch is one bounded topic segment. The events write also
+        # counts the rejects, and the rejects are written (reading the segment
+        # again, cheaper than caching it) only when there are any.
         decoded = decode_messages(batch)
-        stored, rejected = Observation(f"stored_{batch_id}"), Observation(f"rejected_{batch_id}")
-        write_batch(stream_event_rows(decoded).observe(stored, F.count(F.lit(1)).alias("n")), events_root, batch_id)
-        write_batch(reject_rows(decoded).observe(rejected, F.count(F.lit(1)).alias("n")), rejects_root, batch_id)
-        totals["stored"] += int(stored.get.get("n", 0))
-        totals["rejected"] += int(rejected.get.get("n", 0))
+        counts = Observation(f"ingest_{batch_id}")
+        observed = decoded.observe(
+            counts, F.count_if(F.col("parsed")).alias("stored"), F.count_if(~F.col("parsed")).alias("rejected")
+        )
+        write_batch(stream_event_rows(observed), events_root, batch_id)
+        got = counts.get
+        if got.get("rejected", 0):
+            write_batch(reject_rows(decoded), rejects_root, batch_id)
+        totals["stored"] += int(got.get("stored", 0))
+        totals["rejected"] += int(got.get("rejected", 0))
         log.info("batch %d: stored so far %d, rejected so far %d", batch_id, totals["stored"], totals["rejected"])
 
     return run
