@@ -77,6 +77,15 @@ def load_fct_order_items(spark: SparkSession, decoded: DataFrame, root: str) ->
     return report
 
 
+def decode_once(spark: SparkSession, decoded: DataFrame, root: str) -> DataFrame:
+    """Write the decoded store once as Parquet under ``root`` and read it back, so
+    the three fact loads neither re-parse the JSON payloads nor share a cache;
+    each load then reads only the decoded columns it needs."""
+    path = f"{root.rstrip('/')}/_decoded_store"
+    decoded.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def sync(spark: SparkSession, decoded: DataFrame, root: str) -> dict:
     """Create missing fact tables, then insert new rows into all three."""
     fact_tables.create_facts(spark, root)
@@ -221,7 +230,7 @@ UNION ALL SELECT * FROM winners WHERE event_id NOT IN (SELECT event_id FROM serv
 def serving_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Sync the store into the three fact tables; return fct_events rows per type."""
     root = _seeded_root(spark, folder)
-    sync(spark, _store(spark, folder), root)
+    sync(spark, decode_once(spark, _store(spark, folder), root), root)
     events = fact_tables.read_fact(spark, root, "fct_events")
     return events.groupBy("event_type").agg(F.count(F.lit(1)).alias("rows"))
 
