@@ -66,7 +66,7 @@ SELECT {_STORED} FROM scored WHERE event_type = 'review_submitted' AND {_REVIEW_
 
 
 def gate_order_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving gate's verdict for every stored order event."""
+    """The serving gate's decision for every stored order event."""
     return quality.gate_order_events(_decoded(spark, folder))
 
 
@@ -76,7 +76,7 @@ FROM scored WHERE {_ORDER_ROWS}"""
 
 
 def gate_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """The review gate's verdict and truncated score for every stored review event."""
+    """The review gate's decision and truncated score for every stored review event."""
     return quality.gate_reviews(_decoded(spark, folder))
 
 
@@ -86,7 +86,7 @@ FROM scored WHERE event_type = 'review_submitted'"""
 
 
 def gate_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The item gate's verdict per item of each stored ``order_placed`` event."""
+    """The item gate's decision per item of each stored ``order_placed`` event."""
     return quality.gate_items(_decoded(spark, folder))
 
 

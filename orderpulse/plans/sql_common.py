@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of the query results (DuckDB dialect)."""
 
 # Orders with their customer rows; NULL or empty ids never match.
 ORDERS_WITH_CUSTOMER_CTE = """

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run in DuckDB over the same tables."""
+"""Comparing a Spark result with the same result stated in SQL and run in DuckDB."""
 
 from __future__ import annotations
 
