@@ -178,3 +178,54 @@ def category_monthly_revenue(fct_order_items: DataFrame) -> DataFrame:
         .agg(round_money(exact_sum("price")).alias("revenue"), F.count(F.lit(1)).alias("items"),
              F.count_distinct("order_id").alias("orders"))
     )
+
+
+def seller_revenue(items: DataFrame) -> DataFrame:
+    """``seller_id, revenue, items, orders`` per seller from the order lines;
+    revenue is the exact sum of line prices (refund lines included), to cents."""
+    return items.groupBy("seller_id").agg(
+        round_money(exact_sum("price")).alias("revenue"), F.count(F.lit(1)).alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+
+
+def customer_repeat_rate(located: DataFrame, people: DataFrame) -> DataFrame:
+    """``customer_state, people, repeat_people, repeat_rate, avg_days_to_second``.
+
+    ``located`` holds orders with ``customer_state`` (one row per matching
+    customer row) and ``people`` maps ``customer_id`` to ``customer_unique_id``.
+    Per state, a person repeats with two or more distinct orders there; the days
+    to the second order run from the first purchase to the next one in
+    (purchase time, order id) order. Each person's first and second order are two
+    grouped minimums with a join between them, so a person with a huge number of
+    orders is combined map-side and never collected into one group.
+    """
+    ids = people.select("customer_id", "customer_unique_id").filter(
+        F.col("customer_id").isNotNull() & (F.col("customer_id") != "")
+    ).distinct()
+    rows = (
+        located.filter(F.col("order_purchase_timestamp").isNotNull())
+        .join(ids, "customer_id", "inner")
+        .select("customer_state", "customer_unique_id", "order_id",
+                F.struct("order_purchase_timestamp", "order_id").alias("at"))
+        .distinct()
+    )
+    key = ["customer_state", "customer_unique_id"]
+    first = rows.groupBy(*key).agg(F.min("at").alias("first"), F.count_distinct("order_id").alias("n"))
+    second = (
+        rows.join(first.select(*key, "first"), key, "inner")
+        .filter(F.col("at") > F.col("first"))
+        .groupBy(*key).agg(F.min("at").alias("second"))
+    )
+    per_person = first.join(second, key, "left").withColumn(
+        "days", F.timestamp_diff("MICROSECOND", F.col("first.order_purchase_timestamp"),
+                                 F.col("second.order_purchase_timestamp")).cast("decimal(38,0)")
+    )
+    grouped = per_person.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(F.col("n") >= 2).alias("repeat_people"),
+        F.sum(F.when(F.col("n") >= 2, F.col("days"))).alias("__micros"),
+    )
+    return grouped.select(
+        "customer_state", "people", "repeat_people", ratio("repeat_people", "people", 4).alias("repeat_rate"),
+        ratio(F.col("__micros") / F.lit(86_400_000_000), "repeat_people", 2).alias("avg_days_to_second"),
+    )

@@ -205,3 +205,48 @@ SELECT customer_state, count(*) AS delivered_orders,
        CAST(round(CAST(count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date)
                        AS DECIMAL(38,10)) / count(*), 4) AS DOUBLE) AS late_share
 FROM done GROUP BY customer_state"""
+
+
+def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Line revenue, lines and distinct orders per seller."""
+    from orderpulse.operators.metrics import seller_revenue as per_seller
+
+    return per_seller(read_exports(spark, folder).order_items)
+
+
+SELLER_REVENUE_SQL = f"""
+SELECT seller_id, {money('price')} AS revenue, count(*) AS items, count(DISTINCT order_id) AS orders
+FROM order_items GROUP BY seller_id"""
+
+
+def customer_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of people with two or more orders, and days to their second order, per state."""
+    from orderpulse.operators.metrics import customer_repeat_rate as repeat_rate
+
+    ex = read_exports(spark, folder)
+    located = enrich.orders_with_customer(ex.orders.select(*enrich.ORDER_COLUMNS), ex.customers)
+    return repeat_rate(located, ex.customers)
+
+
+CUSTOMER_REPEAT_RATE_SQL = "WITH " + ORDERS_WITH_CUSTOMER_CTE + """,
+ids AS (SELECT DISTINCT customer_id, customer_unique_id FROM shoppers WHERE customer_id IS NOT NULL AND customer_id <> ''),
+r AS (
+  SELECT DISTINCT l.customer_state, i.customer_unique_id, l.order_id, l.order_purchase_timestamp AS t
+  FROM located l JOIN ids i ON l.customer_id = i.customer_id
+  WHERE l.order_purchase_timestamp IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_state, customer_unique_id ORDER BY t, order_id) AS rn,
+         count(DISTINCT order_id) OVER (PARTITION BY customer_state, customer_unique_id) AS n
+  FROM r
+),
+per_person AS (
+  SELECT customer_state, customer_unique_id, max(n) AS n,
+         max(CASE WHEN rn = 2 THEN epoch_us(t) END) - max(CASE WHEN rn = 1 THEN epoch_us(t) END) AS micros
+  FROM ranked GROUP BY customer_state, customer_unique_id
+)
+SELECT customer_state, count(*) AS people, count(*) FILTER (WHERE n >= 2) AS repeat_people,
+       CAST(round(CAST(count(*) FILTER (WHERE n >= 2) AS DECIMAL(38,10)) / count(*), 4) AS DOUBLE) AS repeat_rate,
+       CAST(round(CAST(sum(CASE WHEN n >= 2 THEN micros END) AS DECIMAL(38,10)) / 86400000000
+                  / count(*) FILTER (WHERE n >= 2), 2) AS DOUBLE) AS avg_days_to_second
+FROM per_person GROUP BY customer_state"""
