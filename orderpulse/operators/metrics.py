@@ -229,3 +229,28 @@ def customer_repeat_rate(located: DataFrame, people: DataFrame) -> DataFrame:
         "customer_state", "people", "repeat_people", ratio("repeat_people", "people", 4).alias("repeat_rate"),
         ratio(F.col("__micros") / F.lit(86_400_000_000), "repeat_people", 2).alias("avg_days_to_second"),
     )
+
+
+def seller_delivery_delays(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """``seller_id, lines, late_lines, late_share, avg_late_hours`` per seller.
+
+    A line counts when its order exists and reached the carrier; it is late when
+    the carrier time is after the line's shipping limit, and the average delay
+    is over late lines only. Lines are joined to their order by id (orders are
+    unique per id), then grouped per seller with partial aggregation, so a
+    seller with a large share of the lines is combined before the shuffle.
+    """
+    shipped = orders.select("order_id", "order_delivered_carrier_date").filter(
+        F.col("order_delivered_carrier_date").isNotNull()
+    )
+    lines = items.select("order_id", "seller_id", "shipping_limit_date").join(shipped, "order_id", "inner")
+    carrier, limit = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
+    late = limit.isNotNull() & (carrier > limit)
+    grouped = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"),
+        F.sum(F.when(late, F.timestamp_diff("MICROSECOND", limit, carrier))).cast("decimal(38,0)").alias("__micros"),
+    )
+    return grouped.select(
+        "seller_id", "lines", "late_lines", ratio("late_lines", "lines", 4).alias("late_share"),
+        ratio(F.col("__micros") / F.lit(3_600_000_000), "late_lines", 2).alias("avg_late_hours"),
+    )

@@ -250,3 +250,24 @@ SELECT customer_state, count(*) AS people, count(*) FILTER (WHERE n >= 2) AS rep
        CAST(round(CAST(sum(CASE WHEN n >= 2 THEN micros END) AS DECIMAL(38,10)) / 86400000000
                   / count(*) FILTER (WHERE n >= 2), 2) AS DOUBLE) AS avg_days_to_second
 FROM per_person GROUP BY customer_state"""
+
+
+def seller_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines handed to the carrier after their shipping limit, per seller."""
+    from orderpulse.operators.metrics import seller_delivery_delays as per_seller
+
+    ex = read_exports(spark, folder)
+    return per_seller(ex.order_items, ex.orders)
+
+
+SELLER_DELIVERY_DELAYS_SQL = """
+WITH lines AS (
+  SELECT i.seller_id, i.shipping_limit_date AS lim, o.order_delivered_carrier_date AS car
+  FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+  WHERE o.order_delivered_carrier_date IS NOT NULL
+)
+SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE car > lim) AS late_lines,
+       CAST(round(CAST(count(*) FILTER (WHERE car > lim) AS DECIMAL(38,10)) / count(*), 4) AS DOUBLE) AS late_share,
+       CAST(round(CAST(sum(CASE WHEN car > lim THEN epoch_us(car) - epoch_us(lim) END) AS DECIMAL(38,10))
+                  / 3600000000 / count(*) FILTER (WHERE car > lim), 2) AS DOUBLE) AS avg_late_hours
+FROM lines GROUP BY seller_id"""
