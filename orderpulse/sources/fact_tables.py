@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 
 from orderpulse import schemas as sc
 from orderpulse.operators.facts import new_rows
+from orderpulse.sources.paths import exists
 
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder exists (checked through Hadoop's file system API)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def create_facts(spark: SparkSession, root: str, tables: dict | None = None) -> list[str]:
     """Create the fact tables that do not exist yet; return the names created.
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderpulse.functions.json_codec import decode_topic_value
+from orderpulse.sources.paths import exists
 
 log = logging.getLogger(__name__)
 
@@ -112,25 +113,17 @@ REJECT_SCHEMA = "kafka_partition int, kafka_offset bigint, key_text string, raw_
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """A micro-batch table written by ``write_batch``, with ``batch_id`` as a column;
     empty when no batch has been written yet."""
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def progress(events: DataFrame, rejects: DataFrame) -> DataFrame:
     """``batch_id, stored, rejected, read, running_stored`` per micro-batch.
 
     The per-batch table has one row per micro-batch, so the running sum over it
     is small.
     """
-    from pyspark.sql import Window
-
     stored = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("stored"))
     rejected = rejects.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
     per_batch = stored.join(rejected, "batch_id", "full_outer").select(
