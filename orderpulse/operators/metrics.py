@@ -144,26 +144,28 @@ def dashboard_kpis(fct_events: DataFrame, fct_order_items: DataFrame) -> DataFra
     )
 
 
-def delivery_performance(located: DataFrame) -> DataFrame:
+def delivery_performance(located: DataFrame, by_month: bool = False) -> DataFrame:
     """``customer_state, delivered_orders, avg_delivery_days, late_orders, late_share``.
 
     ``located`` holds orders joined to customers (one row per match). Only
     orders delivered no earlier than they were placed count; delivery days are
     measured from purchase to customer delivery, late means delivered after the
-    estimated date. NULL state is its own group.
+    estimated date. NULL state is its own group. With ``by_month`` the figures
+    are also split by the calendar month of delivery (a leading ``month``).
     """
     purchase, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     done = located.filter(delivered.isNotNull() & purchase.isNotNull() & (delivered >= purchase))
     # Wall-clock difference of zone-free times, independent of the session zone.
     seconds = F.timestamp_diff("MICROSECOND", purchase, delivered)
     late = F.col("order_estimated_delivery_date").isNotNull() & (delivered > F.col("order_estimated_delivery_date"))
-    grouped = done.groupBy("customer_state").agg(
+    keys = [F.trunc(delivered.cast("date"), "month").alias("month")] if by_month else []
+    grouped = done.groupBy(*keys, "customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.sum(seconds.cast("decimal(38,0)")).alias("__micros"),
         F.count_if(late).alias("late_orders"),
     )
     return grouped.select(
-        "customer_state", "delivered_orders",
+        *(["month"] if by_month else []), "customer_state", "delivered_orders",
         ratio(F.col("__micros") / F.lit(86_400_000_000), "delivered_orders", 2).alias("avg_delivery_days"),
         "late_orders", ratio("late_orders", "delivered_orders", 4).alias("late_share"),
     )

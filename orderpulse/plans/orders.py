@@ -271,3 +271,33 @@ SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE car > lim) AS late_l
        CAST(round(CAST(sum(CASE WHEN car > lim THEN epoch_us(car) - epoch_us(lim) END) AS DECIMAL(38,10))
                   / 3600000000 / count(*) FILTER (WHERE car > lim), 2) AS DOUBLE) AS avg_late_hours
 FROM lines GROUP BY seller_id"""
+
+
+def state_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, average delivery days and late share per delivery month and state."""
+    ex = read_exports(spark, folder)
+    located = enrich.orders_with_customer(
+        ex.orders.select(*enrich.ORDER_COLUMNS, "order_estimated_delivery_date"), ex.customers
+    )
+    from orderpulse.operators.metrics import delivery_performance as per_state
+
+    return per_state(located, by_month=True)
+
+
+STATE_DELIVERY_TREND_SQL = """
+WITH located AS (
+  SELECT o.*, c.customer_state FROM shop_orders o
+  LEFT JOIN shoppers c ON o.customer_id = c.customer_id AND o.customer_id <> ''
+),
+done AS (
+  SELECT * FROM located WHERE order_delivered_customer_date IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+    AND order_delivered_customer_date >= order_purchase_timestamp
+)
+SELECT CAST(date_trunc('month', order_delivered_customer_date) AS DATE) AS month, customer_state,
+       count(*) AS delivered_orders,
+       CAST(round(CAST(sum(epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) AS DECIMAL(38,10))
+                  / 86400000000 / count(*), 2) AS DOUBLE) AS avg_delivery_days,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date) AS late_orders,
+       CAST(round(CAST(count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date)
+                       AS DECIMAL(38,10)) / count(*), 4) AS DOUBLE) AS late_share
+FROM done GROUP BY 1, 2"""
