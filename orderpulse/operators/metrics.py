@@ -256,3 +256,25 @@ def seller_delivery_delays(items: DataFrame, orders: DataFrame) -> DataFrame:
         "seller_id", "lines", "late_lines", ratio("late_lines", "lines", 4).alias("late_share"),
         ratio(F.col("__micros") / F.lit(3_600_000_000), "late_lines", 2).alias("avg_late_hours"),
     )
+
+
+def category_review_scores(fct_reviews: DataFrame, fct_order_items: DataFrame) -> DataFrame:
+    """``category, reviews, avg_score, low_share`` per product category.
+
+    A review counts once for each category among its order's items (reviews of
+    orders without item facts are left out); ``low_share`` is the share of those
+    reviews scoring 1 or 2. NULL category is its own group. The join is by order
+    id on distinct (order, category) pairs, so an order with many lines of one
+    category adds its reviews once.
+    """
+    categories = fct_order_items.select("order_id", "category").distinct()
+    pairs = fct_reviews.select("event_id", "order_id", "review_score").join(categories, "order_id", "inner")
+    grouped = pairs.select("event_id", "review_score", "category").distinct().groupBy("category").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum(F.col("review_score").cast("decimal(38,0)")).alias("__sum"),
+        F.count_if(F.col("review_score") <= 2).alias("low"),
+    )
+    return grouped.select(
+        "category", "reviews", ratio("__sum", "reviews", 2).alias("avg_score"),
+        ratio("low", "reviews", 4).alias("low_share"),
+    )

@@ -151,3 +151,28 @@ CATEGORY_MONTHLY_REVENUE_SQL = f"""
 SELECT CAST(date_trunc('month', occurred_at) AS DATE) AS month, category, {money('price')} AS revenue,
        count(*) AS items, count(DISTINCT order_id) AS orders
 FROM served_items WHERE occurred_at IS NOT NULL GROUP BY 1, 2"""
+
+
+def category_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Average review score and share of low scores per product category."""
+    reviews = fct_reviews(decode_stored(read_table(spark, folder, "event_store")))
+    return metrics.category_review_scores(reviews, _items(spark, folder))
+
+
+CATEGORY_REVIEW_SCORES_SQL = "WITH " + DECODED_STORE_CTE + """,
+ranked AS (
+  SELECT event_id, order_id, CAST(trunc(score) AS INTEGER) AS review_score,
+         row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, payload) AS rn
+  FROM scored WHERE event_type = 'review_submitted' AND order_id IS NOT NULL AND order_id <> ''
+    AND trunc(score) BETWEEN 1 AND 5 AND event_id IS NOT NULL
+),
+facts AS (SELECT * FROM ranked WHERE rn = 1),
+pairs AS (
+  SELECT DISTINCT f.event_id, f.review_score, c.category
+  FROM facts f JOIN (SELECT DISTINCT order_id, category FROM served_items) c ON f.order_id = c.order_id
+)
+SELECT category, count(*) AS reviews,
+       CAST(round(CAST(sum(review_score) AS DECIMAL(38,10)) / count(*), 2) AS DOUBLE) AS avg_score,
+       CAST(round(CAST(count(*) FILTER (WHERE review_score <= 2) AS DECIMAL(38,10)) / count(*), 4) AS DOUBLE)
+         AS low_share
+FROM pairs GROUP BY category"""
