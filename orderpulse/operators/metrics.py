@@ -278,3 +278,32 @@ def category_review_scores(fct_reviews: DataFrame, fct_order_items: DataFrame) -
         "category", "reviews", ratio("__sum", "reviews", 2).alias("avg_score"),
         ratio("low", "reviews", 4).alias("low_share"),
     )
+
+
+def kpi_drift(batch_facts: DataFrame, stream_facts: DataFrame) -> DataFrame:
+    """``measure, batch, stream, difference`` for placed orders, revenue and states.
+
+    Both sides are one-row aggregates over placed facts (distinct orders, exact
+    revenue to cents, distinct states); they are stacked and folded, so no join
+    is needed. ``difference`` is stream minus batch.
+    """
+    def totals(facts: DataFrame, side: str) -> DataFrame:
+        return placed(facts).agg(
+            F.count_distinct("order_id").cast("decimal(38,2)").alias("orders"),
+            round_money(exact_sum("order_value")).cast("decimal(38,2)").alias("revenue"),
+            F.count_distinct("customer_state").cast("decimal(38,2)").alias("states"),
+        ).select(F.lit(side).alias("side"), "*")
+
+    both = totals(batch_facts, "batch").unionByName(totals(stream_facts, "stream"))
+    measures = ("orders", "revenue", "states")
+    folded = both.agg(*[
+        F.max(F.when(F.col("side") == s, F.col(m))).alias(f"{s}_{m}") for m in measures for s in ("batch", "stream")
+    ])
+    rows = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"batch_{m}").alias("batch"), F.col(f"stream_{m}").alias("stream"))
+        for m in measures
+    ])
+    return folded.select(F.inline(rows)).select(
+        "measure", F.col("batch").cast("double").alias("batch"), F.col("stream").cast("double").alias("stream"),
+        (F.col("stream") - F.col("batch")).cast("double").alias("difference"),
+    )

@@ -299,3 +299,30 @@ flagged AS (
 SELECT kafka_partition, kafka_offset, order_id, event_type, occurred_at, newest_before,
        CAST(trunc((epoch_us(newest_before) - epoch_us(occurred_at)) / 1000000) AS BIGINT) AS lag_seconds
 FROM flagged WHERE occurred_at < newest_before"""
+
+
+def stream_batch_kpi_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's order, revenue and state totals from the batch facts next to
+    those from the topic's order events, one row per measure."""
+    from orderpulse.operators.metrics import kpi_drift
+
+    stream_side = stream_facts.stream_fact_rows(ingest.decode_messages(read_table(spark, folder, "topic_messages")))
+    return kpi_drift(read_table(spark, folder, "served_events"), stream_side)
+
+
+STREAM_BATCH_KPI_DRIFT_SQL = "WITH " + STREAM_FACTS_CTE + """,
+b AS (
+  SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS orders,
+         CAST(round(sum(CAST(order_value AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue,
+         CAST(count(DISTINCT customer_state) AS DOUBLE) AS states
+  FROM served_events WHERE event_type = 'order_placed'
+),
+s AS (
+  SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS orders,
+         CAST(round(sum(CAST(order_value AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue,
+         CAST(count(DISTINCT customer_state) AS DOUBLE) AS states
+  FROM stream_facts WHERE event_type = 'order_placed'
+)
+SELECT 'orders' AS measure, b.orders AS batch, s.orders AS stream, s.orders - b.orders AS difference FROM b, s
+UNION ALL SELECT 'revenue', b.revenue, s.revenue, CAST(CAST(s.revenue AS DECIMAL(38,2)) - CAST(b.revenue AS DECIMAL(38,2)) AS DOUBLE) FROM b, s
+UNION ALL SELECT 'states', b.states, s.states, s.states - b.states FROM b, s"""
