@@ -59,3 +59,29 @@ def test_replayed_batch_overwrites_its_own_output(spark, scratch):
     run(batch, 0)
     run(batch, 0)
     assert ingest.read_batches(spark, f"{scratch}/ev", ingest.STREAM_EVENT_SCHEMA).count() == 1
+
+
+def test_batch_failing_after_its_write_is_replayed_once(spark, scratch):
+    topic = FileTopic(f"{scratch}/topic", segment_records=2)
+    topic.write_records(records(spark, [(f"o{i}", message(f"o{i}", "order_placed"), 0, i) for i in range(6)]))
+    write = ingest.ingest_batch(f"{scratch}/ev", f"{scratch}/rej")
+    failed = []
+
+    def write_then_fail(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated failure after the write")
+
+    query = (
+        topic.read_stream(spark).writeStream.foreachBatch(write_then_fail)
+        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    )
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert failed == [1]
+    ingest.start_ingest(topic.read_stream(spark), f"{scratch}/ev", f"{scratch}/rej", f"{scratch}/ck").awaitTermination()
+    ev = ingest.read_batches(spark, f"{scratch}/ev", ingest.STREAM_EVENT_SCHEMA)
+    assert ev.count() == 6 and ev.select("kafka_offset").distinct().count() == 6
