@@ -85,3 +85,30 @@ def test_batch_failing_after_its_write_is_replayed_once(spark, scratch):
     ingest.start_ingest(topic.read_stream(spark), f"{scratch}/ev", f"{scratch}/rej", f"{scratch}/ck").awaitTermination()
     ev = ingest.read_batches(spark, f"{scratch}/ev", ingest.STREAM_EVENT_SCHEMA)
     assert ev.count() == 6 and ev.select("kafka_offset").distinct().count() == 6
+
+
+def test_fact_batch_failing_after_its_write_adds_nothing_on_replay(spark, scratch):
+    topic = FileTopic(f"{scratch}/topic", segment_records=2)
+    topic.write_records(records(spark, [(f"o{i % 4}", message(f"o{i % 4}", "order_placed"), 0, i) for i in range(8)]))
+    stream_facts.ensure_table(spark, f"{scratch}/facts")
+    write = stream_facts.facts_batch(spark, f"{scratch}/facts", None)
+    failed = []
+
+    def write_then_fail(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 0 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated failure after the write")
+
+    query = (
+        topic.read_stream(spark).writeStream.foreachBatch(write_then_fail)
+        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    )
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert failed == [0]
+    stream_facts.start_stream_facts(spark, topic.read_stream(spark), f"{scratch}/facts", f"{scratch}/ck").awaitTermination()
+    facts = stream_facts.read_stream_facts(spark, f"{scratch}/facts")
+    assert sorted(r["event_id"] for r in facts.collect()) == [f"stream-o{i}-order_placed" for i in range(4)]
