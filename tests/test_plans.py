@@ -85,3 +85,12 @@ def test_store_lookup_pushes_nested_and_time_filters(spark, small, scratch):
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")][0]
     assert "payload.customer_state" in pushed and "occurred_at" in pushed
     assert found.count() == found.filter(F.col("customer_state") == "RJ").count()
+
+
+def test_json_store_lookup_filters_before_parsing(spark, small):
+    from orderpulse.plans.store import lookup_events
+
+    text = plan(lookup_events(spark, small))
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    assert any("EqualTo(event_type,order_placed)" in line and "GreaterThanOrEqual(occurred_at" in line
+               and "LessThanOrEqual(occurred_at" in line for line in pushed)
