@@ -88,9 +88,13 @@ def test_store_lookup_pushes_nested_and_time_filters(spark, small, scratch):
 
 
 def test_json_store_lookup_filters_before_parsing(spark, small):
-    from orderpulse.plans.store import lookup_events
-
-    text = plan(lookup_events(spark, small))
-    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    from orderpulse.operators.decode import decode_stored, p
+    from orderpulse.sources.exports import read_table
+
+    decoded = decode_stored(read_table(spark, small, "event_store"))
+    flat = decoded.select("event_id", "event_type", "occurred_at", "ingested_at", "source",
+                          p("order_id").alias("order_id"), p("customer_state").alias("customer_state"))
+    hits = event_store.lookup_events(flat, "order_placed", "2022-11-01 00:00:00", "2022-11-30 23:59:59", "RJ")
+    pushed = [line for line in plan(hits).splitlines() if line.startswith("PushedFilters:")]
     assert any("EqualTo(event_type,order_placed)" in line and "GreaterThanOrEqual(occurred_at" in line
                and "LessThanOrEqual(occurred_at" in line for line in pushed)
