@@ -9,7 +9,8 @@ is made in parts:
    stretch of text; equal windows always have equal keys. Of equal stretches in a slab, all but
    those of the smallest document are removed at once, so a passage that stands everywhere
    is sent once for each slab.
-2. Keys are dealt into buckets. Within one, the suffixes under keys of more than one document are
+2. Keys are dealt into buckets. Each slab first sends its keys alone and learns which of them
+   others have; only text under keys of more than one document follows. Its suffixes are then
    sorted deep-shallow: a multikey quicksort, eight bytes to a key, orders them to a shallow
    depth, and blind tries order the groups that still tie.
 3. Runs of equal strings tell which windows go; these are gathered by slab and cut out.
@@ -18,6 +19,7 @@ is made in parts:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -98,59 +100,138 @@ def window_keys(text: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+@dataclass
+class Slab:
+    """A slab's stretches of windows with one key. ``docs`` are ids, null ones the largest number."""
+
+    text: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    docs: np.ndarray
+    keys: np.ndarray
+
+    def only(self, which: np.ndarray) -> Slab:
+        return Slab(self.text, self.starts[which], self.counts[which], self.docs[which], self.keys[which])
+
+    def by_bucket(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct (bucket, key) pairs as sorted numbers, each stretch's place among them, and the buckets' bounds."""
+        distinct, place = np.unique(self.keys % np.uint64(buckets) << np.uint64(32) | self.keys, return_inverse=True)
+        return distinct, place, np.searchsorted(distinct, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
+
+
+def _outline(packed: bytes, length: int) -> Slab:
+    ids, known, sizes, text = _unpack(packed, "<i8", "?", "<i8", "u1")
+    ids = np.where(known, ids, np.iinfo(np.int64).max)
+    key, bounds = window_keys(text, length), np.concatenate([[0], np.cumsum(sizes)])
+    # Windows stay inside their document; a new stretch begins with each new key.
+    first = np.ones(len(key), bool)
+    np.not_equal(key[1:], key[:-1], out=first[1:])
+    lasts = np.maximum(bounds[1:] - length + 1, bounds[:-1])
+    first[bounds[:-1][bounds[:-1] < len(key)]] = True
+    first[lasts[lasts < len(key)]] = True
+    starts = np.flatnonzero(first)
+    doc = np.searchsorted(bounds, starts, "right") - 1
+    found = Slab(text, starts, np.diff(np.append(starts, len(key))), ids[doc], key[starts] * _MIX[2] >> np.uint64(32))
+    return found.only(starts < lasts[doc])
+
+
+_SENT = {"bucket": pa.int32(), "slab": pa.int64(), "data": pa.binary()}
+
+
+def _rows(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(kinds), kinds.values())], list(kinds))
+
+
+def _keys(length: int, buckets: int):
+    """Each slab's distinct keys by bucket, in order and as differences."""
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slab, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                distinct, _, cuts = _outline(packed, length).by_bucket(buckets)
+                own = distinct.astype(np.uint32)
+                yield _rows([(k, slab, _pack(np.diff(own[a:b], prepend=np.uint32(0)))) for k, a, b in zip(range(buckets), cuts, cuts[1:]) if a < b], _SENT)
+
+    return list_keys
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[bytes]]]:
+    """Buckets with their slabs and data, from rows in order of the bucket."""
+    current, slabs, held = None, [], []
+    for batch in batches:
+        for bucket, slab, data in zip(*(c.to_pylist() for c in batch.columns)):
+            if bucket != current and held:
+                yield current, slabs, held
+                slabs, held = [], []
+            current = bucket
+            slabs.append(slab)
+            held.append(data)
+    if held:
+        yield current, slabs, held
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slab and bucket, a bit for each key: whether another slab has it too."""
+    for bucket, slabs, held in _by_bucket(batches):
+        keys = [np.cumsum(_unpack(data, "<u4")[0], dtype=np.uint32) for data in held]
+        _, place, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        flags = np.split(count[place] > 1, np.cumsum([len(k) for k in keys])[:-1])
+        yield _rows([(bucket, slab, np.packbits(own).tobytes()) for slab, own in zip(slabs, flags) if own.any()], _SENT)
+
+
 def _stretches(length: int, buckets: int):
-    """Rows for the buckets, and what a slab can remove by itself (bucket -1)."""
-    kinds = {"bucket": pa.int32(), "slab": pa.int64(), "data": pa.binary()}
+    """Text under keys that several documents have, and what a slab can remove by itself (bucket -1)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                ids, known, sizes, text = _unpack(packed, "<i8", "?", "<i8", "u1")
-                ids = np.where(known, ids, np.iinfo(np.int64).max)
-                key, bounds = window_keys(text, length), np.concatenate([[0], np.cumsum(sizes)])
-                if not len(key):
+            for slab, packed, flags in zip(*(c.to_pylist() for c in batch.columns)):
+                found = _outline(packed, length)
+                if not len(found.starts):
                     continue
-                # Windows stay inside their document; a new stretch begins with each new key.
-                first = np.concatenate([[True], key[1:] != key[:-1]])
-                lasts = np.maximum(bounds[1:] - length + 1, bounds[:-1])
-                first[bounds[:-1][bounds[:-1] < len(key)]] = True
-                first[lasts[lasts < len(key)]] = True
-                starts = np.flatnonzero(first)
-                counts = np.diff(np.append(starts, len(key)))
-                doc = np.searchsorted(bounds, starts, "right") - 1
-                inside = starts < lasts[doc]
-                starts, counts, doc = starts[inside], counts[inside], ids[doc[inside]]
-                if not len(starts):
-                    continue
-                ends, key = starts + counts + length - 1, key[starts]
-                # Equal stretches have equal hashes; all but those of the least document go now.
-                powers = np.cumprod(np.full(len(text) + 1, _BASE))
-                sums = np.concatenate([[np.uint64(0)], np.cumsum((text + np.uint64(1)) * powers[:-1])])
-                mark = (sums[ends] - sums[starts]) * powers[len(text) - starts] ^ key
-                order = np.lexsort((doc, mark))
-                head = np.concatenate([[True], mark[order][1:] != mark[order][:-1]])
-                heads = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
-                again = doc[order] > doc[heads]
-                raw = text.tobytes()
-                same = [raw[a:b] == raw[c:d] for a, b, c, d in zip(*(x[y].tolist() for y in (order[again], heads[again]) for x in (starts, ends)))]
-                gone = order[again][np.array(same, bool)]
-                kept = np.ones(len(starts), bool)
-                kept[gone] = False
-                rows = [(-1, slab, _pack(starts[gone], ends[gone]))]
-                starts, counts, doc, key = starts[kept], counts[kept], doc[kept], key[kept] * _MIX[2] >> np.uint64(32)
-                bucket = (key % np.uint64(buckets)).astype(np.int64)
+                distinct, place, cuts = found.by_bucket(buckets)
+                least, most = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), np.iinfo(np.int64).min)
+                np.minimum.at(least, place, found.docs)
+                np.maximum.at(most, place, found.docs)
+                shared = least != most
+                for flag in flags or []:
+                    a, b = cuts[flag["bucket"]], cuts[flag["bucket"] + 1]
+                    shared[a:b] |= np.unpackbits(np.frombuffer(flag["data"], np.uint8), count=b - a).astype(bool)
+                found = found.only(shared[place])
+                gone = _known_before(found, length)
+                rows = [(-1, slab, _pack(found.starts[gone], found.starts[gone] + found.counts[gone] + length - 1))]
+                found = found.only(~gone)
+                bucket = found.keys % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for b in range(buckets):
-                    if cuts[b] < cuts[b + 1]:
-                        own = order[cuts[b] : cuts[b + 1]]
-                        piece = text[_ranges(starts[own], counts[own] + length - 1)]
-                        rows.append((b, slab, _pack(key[own].astype("<u4"), doc[own], starts[own].astype("<u4"), counts[own].astype("<u4"), piece)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+                for k, a, b in zip(range(buckets), cuts, cuts[1:]):
+                    if a < b:
+                        own = found.only(order[a:b])
+                        text = own.text[_ranges(own.starts, own.counts + length - 1)]
+                        rows.append((k, slab, _pack(own.keys.astype("<u4"), own.docs, own.starts.astype("<u4"), own.counts.astype("<u4"), text)))
+                yield _rows(rows, _SENT)
 
     return split
 
 
+def _known_before(found: Slab, length: int) -> np.ndarray:
+    """Which stretches stand word for word in a smaller document of the slab."""
+    gone = np.zeros(len(found.starts), bool)
+    if not len(gone):
+        return gone
+    text, starts, ends = found.text, found.starts, found.starts + found.counts + length - 1
+    # Equal texts have equal hashes; those with equal hashes are compared.
+    powers = np.cumprod(np.full(len(text) + 1, _BASE))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((text + np.uint64(1)) * powers[:-1])])
+    mark = (sums[ends] - sums[starts]) * powers[len(text) - starts] ^ found.keys
+    order = np.lexsort((found.docs, mark))
+    head = np.concatenate([[True], mark[order][1:] != mark[order][:-1]])
+    heads = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
+    later = found.docs[order] > found.docs[heads]
+    raw, spans = text.tobytes(), [x[y].tolist() for y in (order[later], heads[later]) for x in (starts, ends)]
+    gone[order[later]] = [raw[a:b] == raw[c:d] for a, b, c, d in zip(*spans)]
+    return gone
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges, one after another."""
     ends = np.cumsum(sizes)
@@ -265,36 +346,20 @@ def repeated(keys, docs, starts, counts, text: np.ndarray, length: int) -> tuple
 
 
 def _repeats(length: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes]] = []
+    kinds = {"slab": pa.int64(), "gone": pa.binary()}
 
-        def done() -> Iterator[pa.RecordBatch]:
-            slabs = [slab for slab, _ in held]
-            parts = list(zip(*(_unpack(data, "<u4", "<i8", "<u4", "<u4", "u1") for _, data in held)))
-            held.clear()
-            sizes = [len(x) for x in parts[0]]
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, slabs, held in _by_bucket(batches):
+            if bucket < 0:
+                yield _rows(list(zip(slabs, held)), kinds)
+                continue
+            parts = list(zip(*(_unpack(data, "<u4", "<i8", "<u4", "<u4", "u1") for data in held)))
+            source = np.repeat(np.arange(len(slabs)), [len(x) for x in parts[0]])
             keys, docs, starts, counts, text = (np.concatenate(x) for x in parts)
-            del parts
             stretch, begin, end = repeated(keys, docs, starts.astype(np.int64), counts.astype(np.int64), text, length)
-            source = np.repeat(np.arange(len(slabs)), sizes)[stretch]
-            order = np.argsort(source, kind="stable")
-            cuts = np.searchsorted(source[order], np.arange(len(slabs) + 1))
-            rows = [(slab, _pack(begin[order[a:b]], end[order[a:b]])) for slab, a, b in zip(slabs, cuts, cuts[1:]) if a < b]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary()))], ["slab", "gone"])
-
-        current = -1
-        for batch in batches:
-            for bucket, slab, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if bucket < 0:
-                    yield pa.RecordBatch.from_arrays([pa.array([slab], pa.int64()), pa.array([data], pa.binary())], ["slab", "gone"])
-                    continue
-                if bucket != current and held:
-                    yield from done()
-                current = bucket
-                held.append((slab, data))
-        if held:
-            yield from done()
+            order = np.argsort(source[stretch], kind="stable")
+            cuts = np.searchsorted(source[stretch][order], np.arange(len(slabs) + 1))
+            yield _rows([(slab, _pack(begin[order[a:b]], end[order[a:b]])) for slab, a, b in zip(slabs, cuts, cuts[1:]) if a < b], kinds)
 
     return search
 
@@ -332,8 +397,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     slabs = written(rows.mapInArrow(_slabs, "slab long, docs binary"), "slabs")
-    stretches = slabs.mapInArrow(_stretches(length, buckets), "bucket int, slab long, data binary")
-    dealt = stretches.repartition(F.when(F.col("bucket") < 0, F.col("slab")).otherwise(F.col("bucket"))).sortWithinPartitions("bucket")
-    gone = dealt.mapInArrow(_repeats(length), "slab long, gone binary").groupBy("slab").agg(F.collect_list("gone").alias("gone"))
+    sent = "bucket int, slab long, data binary"
+    deal = lambda rows: rows.repartition(F.when(F.col("bucket") < 0, F.col("slab")).otherwise(F.col("bucket"))).sortWithinPartitions("bucket")
+    shared = deal(slabs.mapInArrow(_keys(length, buckets), sent)).mapInArrow(_shared, sent)
+    flags = shared.groupBy("slab").agg(F.collect_list(F.struct("bucket", "data")).alias("flags"))
+    stretches = slabs.join(flags, "slab", "left").select("slab", "docs", "flags").mapInArrow(_stretches(length, buckets), sent)
+    gone = deal(stretches).mapInArrow(_repeats(length), "slab long, gone binary").groupBy("slab").agg(F.collect_list("gone").alias("gone"))
     kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return slabs.join(gone, "slab", "left").select("docs", "gone").mapInArrow(_cut, kinds)
