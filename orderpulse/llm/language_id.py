@@ -91,12 +91,11 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def train(labelled: DataFrame, per_language: int = 500, epochs: int = 12, right: float = 0.99) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 500, epochs: int = 12, right: float = 0.5) -> LanguageModel:
     """Fit on about ``per_language`` documents of each value of ``lang``.
 
     ``labelled`` has doc_id, text and lang. A fifth of the sample sets the temperature and the
-    lowest score to accept: the smallest at which predictions from there up are right with a
-    share of ``right``.
+    lowest score to accept: predictions below it are right with a share of less than ``right``.
     """
     sample = per_class(labelled.select("doc_id", "text", F.col("lang").cast("string")), "lang", per_language)
     found = sample.select("lang", "text").mapInArrow(_features, "lang string, buckets binary, shares binary").collect()
@@ -131,10 +130,10 @@ def train(labelled: DataFrame, per_language: int = 500, epochs: int = 12, right:
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).mean()
     temperature = min(np.geomspace(0.2, 5, 33), key=loss)
     p = _softmax(logits / temperature)
-    order = np.argsort(-p.max(1))
+    order = np.argsort(p.max(1))
     share_right = np.cumsum((p.argmax(1) == labels)[order]) / np.arange(1, len(labels) + 1)
-    enough = np.flatnonzero(share_right >= right)
-    least = 0.0 if not len(enough) or enough[-1] == len(labels) - 1 else float(p.max(1)[order[enough[-1]]])
+    poor = np.flatnonzero(share_right[:-1] < right)
+    least = float(p.max(1)[order[poor[-1] + 1]]) if len(poor) else 0.0
     return LanguageModel(languages, table, bias, float(temperature), least)
 
 
