@@ -13,7 +13,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from orderpulse import schemas as sc
 from orderpulse.functions.columns import nan_to_null
@@ -26,54 +26,52 @@ JSON_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "true",
 }
+STRICT_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 ORDER_TEXT_FIELDS = ("order_id", "customer_id", "customer_state", "customer_city", "order_status")
 
 # Stored payloads: the batch order, review and stream order shapes together.
 # Scores are read as numbers of any kind and checked for being whole afterwards.
 STORED_PAYLOAD_JSON = StructType(
-    [StructField(n, StringType()) for n in ORDER_TEXT_FIELDS]
+    [StructField(n, VariantType()) for n in ORDER_TEXT_FIELDS]
     + [
         StructField("order_value", DoubleType()),
         StructField("freight_value", DoubleType()),
         StructField("item_count", LongType()),
         StructField("items", sc.ITEMS),
-        StructField("product_category", StringType()),
+        StructField("product_category", VariantType()),
         StructField("review_score", DoubleType()),
         StructField("col4", DoubleType()),
-        StructField("review_id", StringType()),
+        StructField("review_id", VariantType()),
         StructField(CORRUPT, StringType()),
     ]
 )
 
 TOPIC_PAYLOAD_JSON = StructType(
-    [StructField(n, StringType()) for n in ORDER_TEXT_FIELDS]
+    [StructField(n, VariantType()) for n in ORDER_TEXT_FIELDS]
     + [
         StructField("order_value", DoubleType()),
         StructField("freight_value", DoubleType()),
         StructField("item_count", LongType()),
-        StructField("product_category", StringType()),
+        StructField("product_category", VariantType()),
     ]
 )
 
 TOPIC_VALUE_JSON = StructType(
     [
-        StructField("event_id", StringType()),
-        StructField("event_type", StringType()),
-        StructField("occurred_at", StringType()),
-        StructField("ingested_at", StringType()),
-        StructField("source", StringType()),
+        StructField("event_id", VariantType()),
+        StructField("event_type", VariantType()),
+        StructField("occurred_at", VariantType()),
+        StructField("ingested_at", VariantType()),
+        StructField("source", VariantType()),
         StructField("payload", TOPIC_PAYLOAD_JSON),
         StructField(CORRUPT, StringType()),
     ]
 )
 
-# Spark hands a bare non-numeric token in a text field back as its quoted text.
-_BARE_TOKENS = ('"NaN"', '"Infinity"', '"+Infinity"', '"-Infinity"')
-
-
 def _text(c: Column) -> Column:
-    return F.when(~c.isin(*_BARE_TOKENS), c)
+    """A JSON string as text; a value of any other type is NULL."""
+    return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
 
 
 def _whole(c: Column) -> Column:
@@ -81,22 +79,16 @@ def _whole(c: Column) -> Column:
     return F.when((c == F.floor(c)) & c.between(-2147483648.0, 2147483647.0), c).try_cast("int")
 
 
-def is_json_object(raw: Column, parsed: Column) -> Column:
+def is_json_object(raw: Column) -> Column:
     """True when ``raw`` is one complete JSON object.
 
-    ``parsed`` is ``from_json(raw, <schema with a corrupt-record field>)``. A clean
-    parse settles it at once; only rows flagged corrupt (broken text, or a field of
-    the wrong type) are parsed a second time as a generic map to tell the two apart.
+    A parser stops after the first value it can read, so the text is read inside two
+    frames that must both close: as the only element of an array and as an object's only
+    field. Each frame alone accepts some texts that the other rejects.
     """
-    trimmed = F.trim(raw)
-    shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    generic = F.from_json(raw, "map<string,string>", {"allowNonNumericNumbers": "true"})
-    return (
-        F.when(raw.isNull() | parsed.isNull(), F.lit(False))
-        .when(~shaped, F.lit(False))
-        .when(parsed[CORRUPT].isNull(), F.lit(True))
-        .otherwise(generic.isNotNull())
-    )
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<map<string,string>>", STRICT_OPTIONS)
+    held = F.from_json(F.concat(F.lit('{"v":'), raw, F.lit("}")), "struct<v:map<string,string>>", STRICT_OPTIONS)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & held["v"].isNotNull(), F.lit(False))
 
 
 def parse_payload(raw: Column | str) -> Column:
@@ -147,7 +139,7 @@ def _decode_columns(raw: str, out: str, kind: str) -> tuple[Column, Column, Colu
     parsed, ok = f"__{out}_json", f"__{out}_ok"
     return (
         parse(F.col(raw)).alias(parsed),
-        is_json_object(F.col(raw).cast("string"), F.col(parsed)).alias(ok),
+        is_json_object(F.col(raw).cast("string")).alias(ok),
         typed(F.col(parsed), F.col(ok)).alias(out),
     )
 
@@ -157,8 +149,7 @@ def _decode(df: DataFrame, raw: str, out: str, kind: str) -> DataFrame:
     parse_col, ok_col, typed_col = _decode_columns(raw, out, kind)
     keep = [c for c in df.columns if c != out]
     return (
-        df.select(*keep, parse_col)
-        .select(*keep, f"__{out}_json", ok_col)
+        df.select(*keep, parse_col, ok_col)
         .select(*keep, typed_col)
     )
 

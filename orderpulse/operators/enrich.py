@@ -2,8 +2,8 @@
 
 Shapes of the joins at scale:
 
-* products are a fixed-size catalogue, so the item-category join broadcasts it
-  behind a row-count check; the hot product then costs nothing extra;
+* products are a small catalogue, which Spark broadcasts by its size on disk; beyond
+  that size the join shuffles, with lines without a product spread over partitions;
 * customers grow with orders, so the customer join shuffles on customer_id; the
   NULL/empty ids skip the join and a hot customer is split by adaptive
   execution;
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.money import exact_sum, round_money
-from orderpulse.operators.joins import bounded_broadcast, left_join_by_key
+from orderpulse.operators.joins import left_join_by_key
 
 ITEM_FIELDS = ("product_id", "category", "price", "freight_value", "order_item_id")
 # Line order inside an order: line number, then product, price and freight, NULLs first.
@@ -26,11 +26,8 @@ LINE_ORDER = ("order_item_id", "product_id", "price", "freight_value")
 
 def items_with_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each order line with ``category`` from the catalogue (NULL when unknown, NULL or empty id)."""
-    catalogue = products.select(
-        F.col("product_id").alias("__pid"), F.col("product_category_name").alias("category")
-    ).filter(F.col("__pid").isNotNull() & (F.col("__pid") != ""))
-    catalogue = bounded_broadcast(catalogue)
-    return items.join(catalogue, F.col("product_id") == F.col("__pid"), "left").drop("__pid")
+    catalogue = products.select("product_id", F.col("product_category_name").alias("category"))
+    return left_join_by_key(items, catalogue, "product_id")
 
 
 def orders_with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:

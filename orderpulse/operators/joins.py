@@ -1,4 +1,4 @@
-"""Join helpers that keep hot keys and small lookups under control."""
+"""Join helpers that keep hot keys under control."""
 
 from __future__ import annotations
 
@@ -6,24 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Upper bound on rows for a lookup table that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the table is
-    joined by shuffle instead, and adaptive execution may still pick a broadcast
-    from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def left_join_by_key(left: DataFrame, right: DataFrame, key: str, broadcast: bool = False,
-                     salt_buckets: int = 4096) -> DataFrame:
+def left_join_by_key(left: DataFrame, right: DataFrame, key: str, salt_buckets: int = 4096) -> DataFrame:
     """Left outer equi-join on a text key, matching exactly.
 
     Left rows whose key is NULL or empty can never match. Instead of one shared
@@ -37,8 +20,6 @@ def left_join_by_key(left: DataFrame, right: DataFrame, key: str, broadcast: boo
     r = right.filter(F.col(key).isNotNull() & (F.col(key) != "")).select(
         F.col(key).alias("__rk"), *right_cols
     )
-    if broadcast:
-        r = bounded_broadcast(r)
     valid = F.col(key).isNotNull() & (F.col(key) != "")
     surrogate = F.concat(F.lit("\u0000"), (F.monotonically_increasing_id() % salt_buckets).cast("string"))
     keyed = left.withColumn("__lok", valid).withColumn("__lk", F.when(F.col("__lok"), F.col(key)).otherwise(surrogate))

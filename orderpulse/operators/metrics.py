@@ -213,13 +213,15 @@ def customer_repeat_rate(located: DataFrame, people: DataFrame) -> DataFrame:
         .distinct()
     )
     key = ["customer_state", "customer_unique_id"]
+    # People without a state are a group like any other.
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key]
     first = rows.groupBy(*key).agg(F.min("at").alias("first"), F.count_distinct("order_id").alias("n"))
     second = (
-        rows.join(first.select(*key, "first"), key, "inner")
+        rows.join(first.select(*[F.col(k).alias(f"__{k}") for k in key], "first"), same, "inner")
         .filter(F.col("at") > F.col("first"))
-        .groupBy(*key).agg(F.min("at").alias("second"))
+        .groupBy(*[F.col(k).alias(f"__{k}") for k in key]).agg(F.min("at").alias("second"))
     )
-    per_person = first.join(second, key, "left").withColumn(
+    per_person = first.join(second, same, "left").withColumn(
         "days", F.timestamp_diff("MICROSECOND", F.col("first.order_purchase_timestamp"),
                                  F.col("second.order_purchase_timestamp")).cast("decimal(38,0)")
     )
@@ -269,7 +271,7 @@ def category_review_scores(fct_reviews: DataFrame, fct_order_items: DataFrame) -
     """
     categories = fct_order_items.select("order_id", "category").distinct()
     pairs = fct_reviews.select("event_id", "order_id", "review_score").join(categories, "order_id", "inner")
-    grouped = pairs.select("event_id", "review_score", "category").distinct().groupBy("category").agg(
+    grouped = pairs.groupBy("category").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum(F.col("review_score").cast("decimal(38,0)")).alias("__sum"),
         F.count_if(F.col("review_score") <= 2).alias("low"),

@@ -211,6 +211,10 @@ def _stop_after_first_batch(query, timeout: float = 300.0) -> None:
         if progress is not None and progress.get("batchId", -1) >= 0:
             break
         time.sleep(0.05)
+    else:
+        if query.isActive:
+            query.stop()
+            raise TimeoutError(f"no micro-batch finished within {timeout:g} seconds")
     query.stop()
 
 

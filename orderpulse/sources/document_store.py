@@ -6,16 +6,12 @@ batch). A rejected document (say, a duplicate key) does not stop its batch or
 the job; each partition reports how many documents it offered and how many the
 store accepted, and the job returns the totals instead of discarding them.
 
-``DirectoryDocumentStore`` is a small client for a shared folder that keeps at
-most one document per id (an exclusive file create per id). It lets the job run
-without a database server; a deployment passes the factory of its real client.
+A client has ``insert_many(documents, writer)``, which returns how many were accepted, and
+``close()``. ``writer`` names the partition and batch, so a store can tell a retry from a repeat.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -27,49 +23,6 @@ from orderpulse.session import ship_package
 BATCH_SIZE = 1000
 
 
-class DirectoryDocumentStore:
-    """Documents as JSON files in a shared folder, unique by ``id_field``.
-
-    A retried task re-offers the same documents with the same writer token, and
-    the store counts them as accepted again, so the totals survive retries.
-    """
-
-    def __init__(self, folder: str, id_field: str = "event_id", fanout: int = 256):
-        self.folder = folder
-        self.id_field = id_field
-        self.fanout = fanout
-
-    def _path(self, doc_id: str) -> str:
-        digest = hashlib.sha1(doc_id.encode("utf-8")).hexdigest()
-        bucket = int(digest[:8], 16) % self.fanout
-        return os.path.join(self.folder, f"{bucket:03d}", digest + ".json")
-
-    def insert_many(self, docs: list[dict], writer: str) -> int:
-        """Insert documents unordered; return how many were accepted."""
-        accepted = 0
-        for i, doc in enumerate(docs):
-            doc_id = doc.get(self.id_field)
-            if doc_id is None:
-                continue
-            path = self._path(str(doc_id))
-            token = f"{writer}:{i}"
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            try:
-                fd = os.open(path, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-            except FileExistsError:
-                with open(path, encoding="utf-8") as fh:
-                    if json.load(fh).get("_writer") == token:
-                        accepted += 1
-                continue
-            with os.fdopen(fd, "w", encoding="utf-8") as fh:
-                json.dump({**doc, "_writer": token}, fh, default=str)
-            accepted += 1
-        return accepted
-
-    def close(self) -> None:
-        pass
-
-
 def _partition_writer(client_factory: Callable[[], object], batch_size: int):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -112,7 +65,8 @@ def _is_missing(value) -> bool:
 
 def bulk_write(docs: DataFrame, client_factory: Callable[[], object], batch_size: int = BATCH_SIZE) -> DataFrame:
     """Write every row as one document; return one row ``total, inserted, failed``."""
-    ship_package(docs.sparkSession)
+    if docs.sparkSession.sparkContext.master.startswith("local"):
+        ship_package(docs.sparkSession)
     per_partition = docs.mapInPandas(
         _partition_writer(client_factory, batch_size), schema="total long, inserted long"
     )

@@ -24,20 +24,20 @@ def create_facts(spark: SparkSession, root: str, tables: dict | None = None) ->
     """Create the fact tables that do not exist yet; return the names created.
 
     Existing tables and their rows are left untouched. Each created table gets
-    its schema (an empty Parquet write) and its key columns, recorded in a
-    ``_key`` folder inside the table (hidden from readers of the data).
+    its schema (an empty Parquet write). The key columns of every table are
+    recorded in a ``_key`` folder inside it (hidden from readers of the data),
+    unless that is there already.
     """
     tables = tables or sc.FACT_TABLES
     created = []
     for name, (schema, key) in tables.items():
         path = table_path(root, name)
-        if exists(spark, path):
-            continue
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        spark.createDataFrame([(name, list(key))], "table string, key array<string>").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{path}/_key")
-        created.append(name)
+        if not exists(spark, path):
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+            created.append(name)
+        if not exists(spark, f"{path}/_key"):
+            recorded = spark.createDataFrame([(name, list(key))], "table string, key array<string>")
+            recorded.coalesce(1).write.mode("errorifexists").json(f"{path}/_key")
     return created
 
 
