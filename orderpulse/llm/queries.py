@@ -79,7 +79,7 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document, learnt from labelled ones outside the held-out quarter."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
-    found = toxicity.score(docs, toxicity.train(docs, docs.join(labels, "doc_id")))
+    found = toxicity.score(docs, toxicity.train(docs, labels))
     return found.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
 
