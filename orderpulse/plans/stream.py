@@ -20,13 +20,14 @@ from orderpulse.functions.json_codec import encode_event_json
 from orderpulse.functions.times import time_text
 from orderpulse.operators import audit
 from orderpulse.operators.events import stage_rank
+from orderpulse.operators.layers import combine_layers
 from orderpulse.plans.events import stream_event_frame
 from orderpulse.plans.sql_common import STREAM_FACTS_CTE, DECODED_TOPIC_CTE
 from orderpulse.session import new_run_dir
 from orderpulse.sources.exports import read_table
 from orderpulse.sources.topic import FileTopic
 from orderpulse.streaming import facts as stream_facts
-from orderpulse.streaming import ingest
+from orderpulse.streaming import ingest, status
 
 log = logging.getLogger(__name__)
 
@@ -330,3 +331,56 @@ s AS (
 SELECT 'orders' AS measure, b.orders AS batch, s.orders AS stream, s.orders - b.orders AS difference FROM b, s
 UNION ALL SELECT 'revenue', b.revenue, s.revenue, CAST(CAST(s.revenue AS DECIMAL(38,2)) - CAST(b.revenue AS DECIMAL(38,2)) AS DOUBLE) FROM b, s
 UNION ALL SELECT 'states', b.states, s.states, s.states - b.states FROM b, s"""
+
+
+
+def stream_order_status(spark: SparkSession, folder: str, batch_records: int = FACT_BATCH_RECORDS) -> DataFrame:
+    """Every order's furthest stage and stage times, kept current from the topic."""
+    root = new_run_dir(spark, "order-status")
+    topic = _topic(spark, folder, root)
+    records = topic.read_stream(spark, max(1, batch_records // topic.segment_records))
+    _run(status.start_order_status(records, f"{root}/times", f"{root}/ckpt"))
+    return status.current_status(spark, f"{root}/times")
+
+
+STREAM_ORDER_STATUS_SQL = "WITH " + DECODED_TOPIC_CTE + """,
+times AS (
+  SELECT order_id, min(occurred_at) FILTER (WHERE event_type = 'order_placed') AS placed_at,
+         min(occurred_at) FILTER (WHERE event_type = 'order_approved') AS approved_at,
+         min(occurred_at) FILTER (WHERE event_type = 'order_shipped') AS shipped_at,
+         min(occurred_at) FILTER (WHERE event_type = 'order_delivered') AS delivered_at
+  FROM topic_decoded
+  WHERE order_id <> '' AND occurred_at IS NOT NULL
+    AND event_type IN ('order_placed', 'order_approved', 'order_shipped', 'order_delivered')
+  GROUP BY order_id
+)
+SELECT order_id, CASE WHEN delivered_at IS NOT NULL THEN 'order_delivered' WHEN shipped_at IS NOT NULL THEN 'order_shipped'
+                      WHEN approved_at IS NOT NULL THEN 'order_approved' ELSE 'order_placed' END AS stage,
+       placed_at, approved_at, shipped_at, delivered_at
+FROM times"""
+
+
+def combined_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """All order events of both layers, each once: the batch fact, or the stream event where there is none."""
+    messages = ingest.decode_messages(read_table(spark, folder, "topic_messages"))
+    return combine_layers(read_table(spark, folder, "served_events"), messages)
+
+
+COMBINED_ORDER_FACTS_SQL = "WITH " + DECODED_TOPIC_CTE + """,
+both_layers AS (
+  SELECT order_id, event_type, 'batch' AS layer, event_id, occurred_at, customer_id, customer_state, customer_city,
+         order_status, order_value, freight_value, item_count, product_category, NULL AS part, NULL AS pos
+  FROM served_events
+  UNION ALL
+  SELECT order_id, event_type, 'stream', event_id, occurred_at, customer_id, customer_state, customer_city,
+         order_status, order_value, freight_value, CAST(item_count AS INTEGER), product_category, kafka_partition, kafka_offset
+  FROM topic_decoded WHERE parsed AND customer_id <> '' AND (order_value IS NULL OR order_value >= 0)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, event_type
+                               ORDER BY layer, part, pos, CASE WHEN layer = 'batch' THEN event_id END) AS place
+  FROM both_layers WHERE order_id <> '' AND event_type <> 'review_submitted'
+)
+SELECT order_id, event_type, layer, event_id, occurred_at, customer_id, customer_state, customer_city, order_status,
+       order_value, freight_value, item_count, product_category
+FROM ranked WHERE place = 1"""
