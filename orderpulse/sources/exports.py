@@ -104,21 +104,28 @@ def read_exports(spark: SparkSession, folder: str) -> Exports:
     return Exports(**typed)
 
 
+# Stands for quoted empty text while CSV is parsed; Spark would take it for NULL.
+_EMPTY = "\x00"
+
+
 def read_export_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One headered CSV export as text columns, keeping quoted line breaks in a row.
 
-    Only the reviews carry free text with line breaks, and multi-line CSV cannot
-    be split across tasks, so the other exports are read line by line.
+    A field without text is NULL and a quoted one without text is empty. Only the
+    reviews carry free text with line breaks, and multi-line CSV cannot be split
+    across tasks, so the other exports are read line by line.
     """
     multiline = name == "reviews"
-    return (
+    parsed = (
         spark.read.option("header", True)
         .option("multiLine", multiline)
         .option("escape", '"')
         .option("quote", '"')
+        .option("emptyValue", _EMPTY)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return parsed.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in parsed.columns])
 
 
 def read_exports_csv(spark: SparkSession, paths: dict[str, str]) -> Exports:
