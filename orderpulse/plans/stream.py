@@ -25,7 +25,7 @@ from orderpulse.plans.events import stream_event_frame
 from orderpulse.plans.sql_common import STREAM_FACTS_CTE, DECODED_TOPIC_CTE
 from orderpulse.session import new_run_dir
 from orderpulse.sources.exports import read_table
-from orderpulse.sources.topic import FileTopic
+from orderpulse.sources.topic import SEGMENT_RECORDS, FileTopic
 from orderpulse.streaming import facts as stream_facts
 from orderpulse.streaming import ingest, status
 
@@ -59,9 +59,9 @@ def stream_publish(spark: SparkSession, folder: str, partitions: int = 3) -> Dat
     return published.select("event_id", "key", "value", "partition", F.col("offset").alias("position"))
 
 
-def _topic(spark: SparkSession, folder: str, root: str) -> FileTopic:
+def _topic(spark: SparkSession, folder: str, root: str, segment_records: int = SEGMENT_RECORDS) -> FileTopic:
     """The exported topic records laid out as a file-backed topic under ``root``."""
-    topic = FileTopic(f"{root}/topic")
+    topic = FileTopic(f"{root}/topic", segment_records=segment_records)
     topic.write_records(read_table(spark, folder, "topic_messages"))
     return topic
 
@@ -77,9 +77,6 @@ def _ingest(spark: SparkSession, folder: str) -> tuple[str, str]:
     topic = _topic(spark, folder, root)
     events_root, rejects_root = f"{root}/stream_events", f"{root}/rejects"
     _run(ingest.start_ingest(topic.read_stream(spark), events_root, rejects_root, f"{root}/ckpt-ingest"))
-    stored = ingest.read_batches(spark, events_root, ingest.STREAM_EVENT_SCHEMA).count()
-    rejected = ingest.read_batches(spark, rejects_root, ingest.REJECT_SCHEMA).count()
-    log.info("ingest finished: %d stored, %d rejected", stored, rejected)
     return events_root, rejects_root
 
 
@@ -219,11 +216,12 @@ def _stop_after_first_batch(query, timeout: float = 300.0) -> None:
     query.stop()
 
 
-def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the ingest and stream-to-facts jobs after their first micro-batch,
-    restart both from their checkpoints and finish; report rows and distinct keys."""
+def stream_restart(spark: SparkSession, folder: str, segment_records: int = SEGMENT_RECORDS) -> DataFrame:
+    """Stop the ingest and stream-to-facts jobs after their first micro-batch of
+    ``segment_records``, restart both from their checkpoints and finish; report rows
+    and distinct keys."""
     root = new_run_dir(spark, "restart")
-    topic = _topic(spark, folder, root)
+    topic = _topic(spark, folder, root, segment_records)
     events_root, rejects_root = f"{root}/stream_events", f"{root}/rejects"
     facts_path = f"{root}/stream_facts"
 
@@ -235,6 +233,9 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     for start in (start_ingest, start_facts):
         _stop_after_first_batch(start())
+        if start is start_ingest:
+            log.info("stopped with %d events stored",
+                     ingest.read_batches(spark, events_root, ingest.STREAM_EVENT_SCHEMA).count())
         _run(start())
 
     events = ingest.read_batches(spark, events_root, ingest.STREAM_EVENT_SCHEMA)

@@ -112,3 +112,16 @@ def test_fact_batch_failing_after_its_write_adds_nothing_on_replay(spark, scratc
     stream_facts.start_stream_facts(spark, topic.read_stream(spark), f"{scratch}/facts", f"{scratch}/ck").awaitTermination()
     facts = stream_facts.read_stream_facts(spark, f"{scratch}/facts")
     assert sorted(r["event_id"] for r in facts.collect()) == [f"stream-o{i}-order_placed" for i in range(4)]
+
+
+def test_restart_stops_before_the_end(spark, small, caplog):
+    from oracle import compare
+
+    from orderpulse.plans import stream
+
+    with caplog.at_level("INFO", logger="orderpulse.plans.stream"):
+        found = stream.stream_restart(spark, small, segment_records=20)
+    ok, message = compare(found, small, stream.STREAM_RESTART_SQL)
+    assert ok, message
+    (halfway,) = [r.args[0] for r in caplog.records if r.msg.startswith("stopped with")]
+    assert 0 < halfway < found.filter("store = 'stream_events'").first()["rows"]
