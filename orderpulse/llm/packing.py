@@ -24,6 +24,9 @@ from orderpulse.llm.tables import written
 # The split pattern that belongs to the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Strings that are one id wherever they stand in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # A space before more white space or the end: there, words can't be encoded one by one.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _CACHED_WORDS = 400_000
@@ -37,12 +40,13 @@ class WordEncoder:
     so a text's ids are those of its words in turn.
     """
 
-    def __init__(self, rank_file: str) -> None:
+    def __init__(self, rank_file: str, special_tokens: dict[str, int]) -> None:
         import tiktoken
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
+        self.special_tokens = special_tokens
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.token_bytes[rank] = len(token)
@@ -66,7 +70,10 @@ class WordEncoder:
         """The ids of each text."""
         heads, words, counts = [], [], []
         for text in texts:
-            if _LOOSE_SPACE.search(text):
+            if any(token in text for token in self.special_tokens):
+                heads.append(self.encoding.encode(text, allowed_special="all"))
+                counts.append(0)
+            elif _LOOSE_SPACE.search(text):
                 heads.append(self.encoding.encode_ordinary(text))
                 counts.append(0)
             else:
@@ -98,13 +105,13 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
         yield chunk
 
 
-def tokenized(docs: DataFrame, rank_file: str, end_id: int) -> DataFrame:
+def tokenized(docs: DataFrame, rank_file: str, end_id: int, special_tokens: dict[str, int]) -> DataFrame:
     """One row per document: its ids with ``end_id`` last, and where they start in their task's ids."""
     small = "<u2"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = WordEncoder(rank_file), TaskContext.get().partitionId(), 0
-        kind = small if len(encoder.token_bytes) <= 1 << 16 and end_id < 1 << 16 else "<u4"
+        encoder, part, at = WordEncoder(rank_file, special_tokens), TaskContext.get().partitionId(), 0
+        kind = small if max(len(encoder.token_bytes), end_id, *special_tokens.values()) < 1 << 16 else "<u4"
         for batch in batches:
             done = 0
             for texts in _chunks([text or "" for text in batch.column(1).to_pylist()]):
@@ -128,18 +135,19 @@ def tokenized(docs: DataFrame, rank_file: str, end_id: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, schema)
 
 
-def pack(docs: DataFrame, rank_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, rank_file: str, length: int = 2048, end_id: int = 1, special_tokens: dict[str, int] = SPECIAL_TOKENS) -> DataFrame:
     """Pieces of documents in sequences of ``length`` ids.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Each row is a
     document of its own, repeated ids included. A null or empty text has just the end
     id. ``rank_file`` is the vocabulary in tiktoken's rank format, readable on every
-    executor; strings of special tokens in a text are ordinary text.
+    executor. ``special_tokens`` found in a text become their id; pass an empty dict to take
+    them as ordinary text.
 
     Returns doc_id, start (the document's ids before the piece), length, doc_tokens,
     sequence_id, offset (in the sequence) and ids (little-endian unsigned 32-bit).
     """
-    tokens = written(tokenized(docs, rank_file, end_id), "tokens")
+    tokens = written(tokenized(docs, rank_file, end_id, special_tokens), "tokens")
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per writing task; stored so that the join below knows how small it is.
