@@ -8,7 +8,8 @@ edges whose distance is within the radius of its own. A shard gives just enough
 what is near, not all pairs.
 
 Large shards are dealt into several trees of bounded size, and each fingerprint of the shard
-is looked up in all of them.
+is looked up in all of them. A tree's own fingerprints come first; those to look up follow and
+are dropped as soon as they are answered, so a task never holds a whole shard.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from orderpulse.llm.tables import written
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _SLICE = 1 << 18
 _LEAF = 512
+_HELD = 1 << 16
 
 
 def fingerprint(text: str | None, words: int, seed: int = 42) -> int:
@@ -151,6 +153,11 @@ def _linked(radius: int):
                 yield done(pa.Table.from_batches([*held, batch.slice(0, last)]))
                 held = []
             held.append(batch.slice(last))
+            if sum(part.num_rows for part in held) > _HELD:
+                # What was looked up is answered; only the tree's own values are needed further on.
+                so_far = pa.Table.from_batches(held)
+                yield done(so_far)
+                held = [part for part in so_far.filter(so_far.column(4)).to_batches() if part.num_rows]
         if held:
             yield done(pa.Table.from_batches(held))
 
@@ -173,7 +180,7 @@ def links(nodes: DataFrame, radius: int, tree_size: int = 8192) -> DataFrame:
     return (
         dealt.select("shard", "tree", "node", "fingerprint", (F.col("own") == F.col("tree")).alias("indexed"))
         .repartition("shard", "tree")
-        .sortWithinPartitions("shard", "tree")
+        .sortWithinPartitions("shard", "tree", F.desc("indexed"))
         .mapInArrow(_linked(radius), "a long, b long")
     )
 
