@@ -72,11 +72,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
 
     texts = docs.select(F.col("doc_id").cast("long"), _words("text").alias("words")).where("doc_id is not null")
     # Exploding numbers, not hashes, keeps the hashing in generated code.
-    places = texts.select("doc_id", "words", F.explode(_places("words")).alias("at")).withColumn("shingle", _shingle("words", F.col("at"))).join(seeds, "shingle")
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("words") - F.col("size")))
-    windows = written(
-        places.select("doc_id", start.alias("start"), F.slice("words", start + 1, F.col("size")).alias("window")).distinct(), "benchmark-windows"
-    )
+    places = texts.select("doc_id", "words", F.explode(_places("words")).alias("at"))
+    places = places.select("doc_id", F.size("words").alias("n_words"), "at", _shingle("words", F.col("at")).alias("shingle")).join(seeds, "shingle")
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("n_words") - F.col("size")))
+    # Texts don't travel with their shingles: each is read again, once, for all its windows.
+    spots = written(places.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "size")).alias("spots")), "benchmark-spots")
+    cut = texts.join(spots, "doc_id").select("doc_id", "words", F.explode("spots").alias("spot"))
+    window = F.slice("words", F.col("spot.start") + 1, F.col("spot.size")).alias("window")
+    windows = written(cut.select("doc_id", "spot.start", window).distinct(), "benchmark-windows")
 
     blocks = radius + 1
     cuts = [64 * i // blocks for i in range(blocks + 1)]
