@@ -25,8 +25,11 @@ _PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(?=[a-zA-Z/!?])(?:[^>\"']|\"[^\"]*\"|'[
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
 _NAMES = re.compile(r"\b(?:class|id|role|hidden)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements whose content is never shown as text.
-_SILENT = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "textarea", "select", "title", "math", "canvas"}
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "title", "math", "canvas"}
+# Silent elements that hold no tags: only their own closing tag ends them, whatever stands before it.
+_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I) for name in ("script", "style", "noscript", "iframe", "textarea", "title")}
+# A head counts as void: all it may hold is silent or void too, so the text of a page that leaves out </head> is kept.
+_VOID = {"area", "base", "br", "col", "embed", "head", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that run on within a line of text.
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -73,9 +76,17 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
             if words:
                 found.append((tuple(n for _, names in stack for n in names), words))
 
-    for piece in _PIECE.finditer(html or ""):
-        piece = piece[0]
+    html, place = html or "", 0
+    while match := _PIECE.match(html, place):
+        piece, place = match[0], match.end()
         tag = _TAG.match(piece) if piece[0] == "<" and len(piece) > 1 else None
+        if tag and not tag[1] and not piece.endswith("/>") and (end := _RAW_END.get(tag[2].lower())):
+            closing = end.search(html, place)
+            if closing or not silent:
+                place = closing.end() if closing else len(html)
+            if not silent:
+                flush()
+            continue
         if silent:
             if tag and tag[1] and tag[2].lower() == silent:
                 silent = ""
