@@ -26,13 +26,14 @@ _QUERY_ROWS = 256
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and the vector as floor(scale * x); vectors that are null, empty or hold null, NaN or infinite parts go."""
+    """``vec_id`` and the vector as floor(scale * x), repeated rows once; vectors that are null, empty or hold null, NaN or infinite parts go."""
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
     return (
         vectors.select(F.col("vec_id").cast("long"), x.alias("embedding"))
         .where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
         .select("vec_id", F.transform("embedding", lambda v: F.floor(v * scale)).alias("parts"))
+        .distinct()
     )
 
 
@@ -166,7 +167,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     asked = written(quantised(queries, scale).mapInArrow(_query_blocks, "query_width int, query_ids binary, parts binary"), "queries")
     # Block rows, not vectors: a stated query set against the whole index.
     pairs = index.crossJoin(asked)
-    found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long").distinct()
+    found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
