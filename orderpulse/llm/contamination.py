@@ -1,6 +1,7 @@
 """Find benchmark items in training documents with built-in expressions only.
 
-A document is compared with an item in windows as long as the item. Five-word shingles of both
+A document is compared with an item in windows as long as the item, or shorter where the
+document begins or ends within the item. Five-word shingles of both
 are hashed; a window that is similar enough must share one of the item's first few shingles
 (so many that the others can't reach the threshold alone), which says where windows are worth
 a look. Their SimHash fingerprints, over words, are cut into one block more than the bits that
@@ -74,22 +75,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
     # Exploding numbers, not hashes, keeps the hashing in generated code.
     places = texts.select("doc_id", "words", F.explode(_places("words")).alias("at"))
     places = places.select("doc_id", F.size("words").alias("n_words"), "at", _shingle("words", F.col("at")).alias("shingle")).join(seeds, "shingle")
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("n_words") - F.col("size")))
+    # Where the item would reach over an edge of the document, the part inside is one window, and the nearest whole one another.
+    begin = F.col("at") - F.col("place")
+    inside = F.struct(F.greatest(F.lit(0), begin).alias("start"), (F.col("size") + F.least(F.lit(0), begin)).alias("length"), "size")
+    whole = F.struct(F.greatest(F.lit(0), F.least(begin, F.col("n_words") - F.col("size"))).alias("start"), F.col("size").alias("length"), "size")
+    places = places.select("doc_id", F.explode(F.array_distinct(F.array(inside, whole))).alias("spot"))
     # Texts don't travel with their shingles: each is read again, once, for all its windows.
-    spots = written(places.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "size")).alias("spots")), "benchmark-spots")
+    spots = written(places.groupBy("doc_id").agg(F.collect_set("spot").alias("spots")), "benchmark-spots")
     cut = texts.join(spots, "doc_id").select("doc_id", "words", F.explode("spots").alias("spot"))
-    window = F.slice("words", F.col("spot.start") + 1, F.col("spot.size")).alias("window")
-    windows = written(cut.select("doc_id", "spot.start", window).distinct(), "benchmark-windows")
+    window = F.slice("words", F.col("spot.start") + 1, F.col("spot.length")).alias("window")
+    windows = written(cut.select("doc_id", "spot.start", "spot.size", window).distinct(), "benchmark-windows")
 
     blocks = radius + 1
     cuts = [64 * i // blocks for i in range(blocks + 1)]
     keys = lambda bits: F.posexplode(F.array(*[F.substring(bits, a + 1, b - a) for a, b in zip(cuts, cuts[1:])])).alias("block", "value")
-    distinct = windows.select("window").distinct().withColumn("bits", _fingerprint("window"))
-    left = distinct.select("window", "bits", F.size("window").alias("size"), keys("bits"))
+    distinct = windows.select("window", "size").distinct().withColumn("bits", _fingerprint("window"))
+    left = distinct.select("window", "bits", "size", keys("bits"))
     right = items.select("item_id", "item_bits", "item_shingles", F.size("item_words").alias("size"), keys("item_bits"))
     differ = F.aggregate(F.sequence(F.lit(1), F.lit(64)), F.lit(0), lambda n, i: n + (F.substring("bits", i, F.lit(1)) != F.substring("item_bits", i, F.lit(1))).cast("int"))
-    near = left.join(right, ["size", "block", "value"]).where(differ <= radius).select("window", "item_id", "item_shingles").distinct()
+    near = left.join(right, ["size", "block", "value"]).where(differ <= radius).select("window", "size", "item_id", "item_shingles").distinct()
     near = near.withColumn("similarity", similarity(_shingles("window"), F.col("item_shingles"))).where(F.col("similarity") >= least)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
-    matches = windows.join(near.select("window", "item_id", "similarity"), "window").groupBy("doc_id", "item_id").agg(best)
+    matches = windows.join(near.select("window", "size", "item_id", "similarity"), ["window", "size"]).groupBy("doc_id", "item_id").agg(best)
     return matches.select("doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.similarity")
