@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.llm import (
@@ -16,14 +16,18 @@ from orderpulse.llm import (
     contamination,
     html_text,
     language_id,
+    lexical_search,
     licenses,
+    mixing,
     packing,
     passages,
     pii,
+    resampling,
     simhash,
     toxicity,
 )
 from orderpulse.llm.samples import held_out
+from orderpulse.llm.tables import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +110,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     found = html_text.extract(pages, html_text.train(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix that weighs the sources 1, 2, 3, repeating, in name order."""
+    # Sizes are counted once; the mix itself needs no texts.
+    docs = written(_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-sizes")
+    # One row a source.
+    order = Window.orderBy(F.col("source").asc_nulls_last())
+    weights = docs.select("source").distinct().select("source", ((F.row_number().over(order) - 1) % 3 + 1).alias("weight"))
+    found = mixing.mix(docs, weights, most=3)
+    shards = F.array_join(F.transform("places", lambda p: p["shard"].cast("string")), ",").alias("shards")
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"), shards)
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the quarter that is drawn."""
+    found = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=25, least_words=20, seed=7)
+    return found.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long"))
+
+
+def documents_for_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item's words."""
+    index = lexical_search.build_index(_table(spark, folder, "documents"))
+    return lexical_search.search(index, _table(spark, folder, "benchmark"), k=20)
