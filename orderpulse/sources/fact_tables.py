@@ -1,18 +1,16 @@
-"""Serving fact tables as Parquet folders with declared schemas and keys.
+"""Serving fact tables: keyed tables with declared schemas under one root.
 
-A fact table is a folder under a root; ``create_facts`` makes the missing ones
-(empty, with their schema) and records each table's key next to its data.
-Inserts append only rows whose key is absent, so a load can be rerun or retried
+``create_facts`` makes the missing ones (empty) and records each table's key next to its
+data. Inserts add only rows whose key is absent, so a load can be rerun or retried
 without duplicating facts. One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse import schemas as sc
-from orderpulse.operators.facts import new_rows
+from orderpulse.sources.keyed_table import KeyedTable
 from orderpulse.sources.paths import exists
 
 
@@ -20,11 +18,15 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def fact_table(root: str, table: str) -> KeyedTable:
+    schema, key = sc.FACT_TABLES[table]
+    return KeyedTable(table_path(root, table), schema, key)
+
+
 def create_facts(spark: SparkSession, root: str, tables: dict | None = None) -> list[str]:
     """Create the fact tables that do not exist yet; return the names created.
 
-    Existing tables and their rows are left untouched. Each created table gets
-    its schema (an empty Parquet write). The key columns of every table are
+    Existing tables and their rows are left untouched. The key columns of every table are
     recorded in a ``_key`` folder inside it (hidden from readers of the data),
     unless that is there already.
     """
@@ -32,8 +34,7 @@ def create_facts(spark: SparkSession, root: str, tables: dict | None = None) ->
     created = []
     for name, (schema, key) in tables.items():
         path = table_path(root, name)
-        if not exists(spark, path):
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        if KeyedTable(path, schema, key).create(spark):
             created.append(name)
         if not exists(spark, f"{path}/_key"):
             recorded = spark.createDataFrame([(name, list(key))], "table string, key array<string>")
@@ -49,28 +50,20 @@ def table_key(spark: SparkSession, root: str, table: str) -> list[str]:
 def seed_fact_table(spark: SparkSession, root: str, table: str, rows: DataFrame) -> None:
     """Adopt existing facts (say, from an earlier sync) as the table's content,
     typed to the declared schema. Used when a serving layer is moved."""
-    schema, _ = sc.FACT_TABLES[table]
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    typed.write.mode("errorifexists").parquet(table_path(root, table))
+    target = fact_table(root, table)
+    if not target.create(spark):
+        raise FileExistsError(target.path)
+    target.insert(rows)
 
 
 def read_fact(spark: SparkSession, root: str, table: str) -> DataFrame:
-    schema, _ = sc.FACT_TABLES[table]
-    return spark.read.schema(schema).parquet(table_path(root, table))
+    return fact_table(root, table).read(spark)
 
 
 def insert_if_absent(spark: SparkSession, root: str, table: str, winners: DataFrame) -> dict[str, int]:
-    """Append the winners whose key the table lacks; nothing is updated.
+    """Add the winners whose key the table lacks; nothing is updated.
 
-    ``winners`` holds one row per key (see ``operators.facts.fact_rows``). The
-    target is read afresh, so a retried or repeated insert adds nothing. Returns
-    ``attempted`` (winners offered) and ``inserted`` (rows appended); both are
-    counted while the single write job runs.
+    ``winners`` holds one row per key (see ``operators.facts.fact_rows``). A retried or
+    repeated insert adds nothing. Returns ``attempted`` (winners offered) and ``inserted``.
     """
-    schema, key = sc.FACT_TABLES[table]
-    target = read_fact(spark, root, table)
-    offered_obs, inserted_obs = Observation(f"offered_{table}"), Observation(f"inserted_{table}")
-    offered = winners.observe(offered_obs, F.count(F.lit(1)).alias("n"))
-    fresh = new_rows(offered, target, key).select(*[f.name for f in schema.fields])
-    fresh.observe(inserted_obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(table_path(root, table))
-    return {"attempted": int(offered_obs.get.get("n", 0)), "inserted": int(inserted_obs.get.get("n", 0))}
+    return fact_table(root, table).insert(winners)

@@ -90,7 +90,7 @@ def test_batch_failing_after_its_write_is_replayed_once(spark, scratch):
 def test_fact_batch_failing_after_its_write_adds_nothing_on_replay(spark, scratch):
     topic = FileTopic(f"{scratch}/topic", segment_records=2)
     topic.write_records(records(spark, [(f"o{i % 4}", message(f"o{i % 4}", "order_placed"), 0, i) for i in range(8)]))
-    stream_facts.ensure_table(spark, f"{scratch}/facts")
+    stream_facts.stream_fact_table(f"{scratch}/facts").create(spark)
     write = stream_facts.facts_batch(spark, f"{scratch}/facts", None)
     failed = []
 
