@@ -84,10 +84,11 @@ def is_json_object(raw: Column) -> Column:
 
     A parser stops after the first value it can read, so the text is read inside two
     frames that must both close: as the only element of an array and as an object's only
-    field. Each frame alone accepts some texts that the other rejects.
+    field. Each frame alone accepts some texts that the other rejects. No field of the object
+    is wanted here, so the parser only skips over them.
     """
-    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<map<string,string>>", STRICT_OPTIONS)
-    held = F.from_json(F.concat(F.lit('{"v":'), raw, F.lit("}")), "struct<v:map<string,string>>", STRICT_OPTIONS)
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<struct<_:string>>", STRICT_OPTIONS)
+    held = F.from_json(F.concat(F.lit('{"v":'), raw, F.lit("}")), "struct<v:struct<_:string>>", STRICT_OPTIONS)
     return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & held["v"].isNotNull(), F.lit(False))
 
 

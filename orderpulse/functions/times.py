@@ -28,3 +28,12 @@ def time_text(c: Column | str, fmt: str = TIME_TEXT_FORMAT) -> Column:
     """Format a timestamp as text (microseconds by default)."""
     c = F.col(c) if isinstance(c, str) else c
     return F.date_format(c, fmt)
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zone-free time to another, in days of 24 hours whatever the session's zone."""
+
+    def of_day(t: Column) -> Column:
+        return (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+    return F.datediff(end, start).cast("long") * 86_400_000_000 + of_day(end) - of_day(start)

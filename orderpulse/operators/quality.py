@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderpulse.functions.columns import non_empty
@@ -73,14 +73,24 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def validate_events(decoded: DataFrame, now=None) -> DataFrame:
-    """Order rows passing the load-time rule, unchanged, repeats kept."""
-    return decoded.filter(is_order_row() & _true(event_rule(now))).select(*STORED_COLUMNS)
+def validate_events(decoded: DataFrame, now=None, counts: Observation | None = None) -> DataFrame:
+    """Order rows passing the load-time rule, unchanged, repeats kept.
+
+    ``counts`` takes ``total`` and ``passed`` while the result is being made.
+    """
+    return _passing(decoded.filter(is_order_row()), event_rule(now), counts)
+
+
+def validate_reviews(decoded: DataFrame, counts: Observation | None = None) -> DataFrame:
+    """Review rows passing the review rule, unchanged, repeats kept; ``counts`` as in ``validate_events``."""
+    return _passing(decoded.filter(is_review_row()), review_rule(), counts)
 
 
-def validate_reviews(decoded: DataFrame) -> DataFrame:
-    """Review rows passing the review rule, unchanged, repeats kept."""
-    return decoded.filter(is_review_row() & _true(review_rule())).select(*STORED_COLUMNS)
+def _passing(rows: DataFrame, rule: Column, counts: Observation | None) -> DataFrame:
+    checked = rows.select(*STORED_COLUMNS, _true(rule).alias("_passed"))
+    if counts is not None:
+        checked = checked.observe(counts, F.count(F.lit(1)).alias("total"), F.count_if("_passed").alias("passed"))
+    return checked.filter("_passed").drop("_passed")
 
 
 def gate_order_events(decoded: DataFrame) -> DataFrame:

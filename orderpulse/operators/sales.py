@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.money import EXACT, exact_sum, round_money
-from orderpulse.functions.times import parse_time_text
+from orderpulse.functions.times import micros_between, parse_time_text
 from orderpulse.operators import enrich
 
 MICROS_PER_DAY = 86_400_000_000
@@ -95,7 +95,7 @@ def review_response_times(reviews: DataFrame) -> DataFrame:
     """``review_score, reviews, answered, avg_days``: how long reviews of each score wait for an answer."""
     created, answer = parse_time_text("review_creation_date"), parse_time_text("review_answer_timestamp")
     return (
-        reviews.select("review_score", F.timestamp_diff("MICROSECOND", created, answer).alias("wait"))
+        reviews.select("review_score", micros_between(created, answer).alias("wait"))
         .groupBy("review_score")
         .agg(F.count(F.lit(1)).alias("reviews"), F.count("wait").alias("answered"),
              F.sum(F.col("wait").cast("decimal(38,0)")).alias("total"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from orderpulse.operators import audit, quality
 from orderpulse.operators.decode import decode_stored
 from orderpulse.plans.sql_common import DECODED_STORE_CTE
+from orderpulse.session import new_run_dir
 from orderpulse.sources.exports import read_table
 
 log = logging.getLogger(__name__)
@@ -21,18 +22,22 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     return decode_stored(read_table(spark, folder, "event_store"))
 
 
-def _log_check(decoded: DataFrame, check: str, now: str) -> None:
-    row = quality.quality_report(decoded, now).filter(f"check = '{check}'").first()
-    log.info("%s: %d/%d passed, %d dropped (%s%%)", check, row["passed"], row["total"], row["dropped"],
-             row["dropped_pct"])
+def _stored_valid(valid: DataFrame, check: str, counts: Observation) -> DataFrame:
+    """Write the valid rows, which counts all rows on the way, log the counts, and read the rows back."""
+    spark = valid.sparkSession
+    path = new_run_dir(spark, check)
+    valid.write.parquet(path)
+    total, passed = (counts.get.get(name, 0) for name in ("total", "passed"))
+    share = round(100 * (total - passed) / total, 1) if total else None
+    log.info("%s: %d/%d passed, %d dropped (%s%%)", check, passed, total, total - passed, share)
+    return spark.read.schema(valid.schema).parquet(path)
 
 
 def validate_events(spark: SparkSession, folder: str, now: str = EXTRACT_TIME) -> DataFrame:
     """Stored order events that pass the load-time rule, unchanged; logs the
     total, passed, dropped and dropped percentage."""
-    decoded = _decoded(spark, folder)
-    _log_check(decoded, "validate_events", now)
-    return quality.validate_events(decoded, now)
+    counts = Observation()
+    return _stored_valid(quality.validate_events(_decoded(spark, folder), now, counts), "validate_events", counts)
 
 
 _ORDER_ROWS = "event_type IS DISTINCT FROM 'review_submitted'"
@@ -56,9 +61,8 @@ SELECT {_STORED} FROM scored WHERE {_ORDER_ROWS} AND {_EVENT_RULE}"""
 def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Stored review events that name an order and carry a score 1..5, unchanged;
     logs passed and total."""
-    decoded = _decoded(spark, folder)
-    _log_check(decoded, "validate_reviews", EXTRACT_TIME)
-    return quality.validate_reviews(decoded)
+    counts = Observation()
+    return _stored_valid(quality.validate_reviews(_decoded(spark, folder), counts), "validate_reviews", counts)
 
 
 VALIDATE_REVIEWS_SQL = "WITH " + DECODED_STORE_CTE + f"""

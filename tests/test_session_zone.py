@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from orderpulse.plans import dashboard, events, orders, stream
+from orderpulse.plans import dashboard, events, orders, sales, stream
 
 CASES = [
     (dashboard, "weekly_orders", "WEEKLY_ORDERS_SQL"),
@@ -12,6 +12,7 @@ CASES = [
     (events, "decode_json", "DECODE_JSON_SQL"),
     (stream, "decode_messages", "DECODE_MESSAGES_SQL"),
     (stream, "late_messages_audit", "LATE_MESSAGES_AUDIT_SQL"),
+    (sales, "review_response_times", "REVIEW_RESPONSE_TIMES_SQL"),
 ]
 
 
@@ -26,3 +27,13 @@ def southern_zone(spark):
 def test_zone_free(southern_zone, odd, module, name, sql):
     ok, message = compare(getattr(module, name)(southern_zone, odd), odd, getattr(module, sql))
     assert ok, message
+
+
+def test_days_have_24_hours_when_clocks_change(southern_zone):
+    from pyspark.sql import functions as F
+
+    from orderpulse.functions.times import micros_between, parse_time_text
+
+    rows = southern_zone.createDataFrame([("2017-10-15", "2017-10-16"), ("2017-10-14 23:59:59.5", "2017-10-15 00:00:00.25")], "a string, b string")
+    found = [r[0] for r in rows.select(micros_between(parse_time_text("a"), parse_time_text("b"))).collect()]
+    assert found == [86_400_000_000, 750_000]
