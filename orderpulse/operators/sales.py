@@ -116,3 +116,20 @@ def freight_share_by_state(orders: DataFrame, items: DataFrame, customers: DataF
              round_money(exact_sum("freight_value")).alias("freight_value"))
     )
     return sums.withColumn("freight_share", F.try_divide("freight_value", "order_value"))
+
+
+def payment_method_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """``month, payment_type, orders, order_share, paid_value, value_share`` per purchase month and payment type.
+
+    Payments of unknown orders have no month. An order paid in several ways counts under each.
+    """
+    months = orders.select("order_id", _month("order_purchase_timestamp").alias("month"))
+    # One row for each order and type, so that counting orders needs no second look at the payments.
+    paid = payments.groupBy("order_id", "payment_type").agg(exact_sum("payment_value").alias("value")).join(months, "order_id", "left")
+    totals = paid.groupBy("month").agg(F.count_distinct("order_id").alias("all_orders"), round_money(F.sum("value")).alias("all_value"))
+    mix = paid.groupBy("month", "payment_type").agg(F.count(F.lit(1)).alias("orders"), round_money(F.sum("value")).alias("paid_value"))
+    totals = totals.withColumnRenamed("month", "_month")
+    return mix.join(totals, F.col("month").eqNullSafe(F.col("_month"))).select(
+        "month", "payment_type", "orders", (F.col("orders") / F.col("all_orders")).alias("order_share"),
+        "paid_value", F.try_divide("paid_value", "all_value").alias("value_share"),
+    )

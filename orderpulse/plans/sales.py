@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.operators import sales
+from orderpulse.operators import baskets, buyers, sales, segments
 from orderpulse.plans.sql_common import ORDERS_WITH_CUSTOMER_CTE, VALID_REVIEW_TIME, money
+from orderpulse.session import new_run_dir
 from orderpulse.sources.exports import read_table
 
 
@@ -106,3 +107,59 @@ sums AS (
   FROM located LEFT JOIN totals USING (order_id) GROUP BY 1, 2
 )
 SELECT *, freight_value / nullif(order_value, 0) AS freight_share FROM sums"""
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment type's share of orders and of paid value per purchase month."""
+    return sales.payment_method_mix(read_table(spark, folder, "order_payments"), read_table(spark, folder, "shop_orders"))
+
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH p AS (
+  SELECT p.*, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+  FROM order_payments p LEFT JOIN shop_orders o ON p.order_id = o.order_id
+),
+whole AS (SELECT month, count(DISTINCT order_id) AS n, {money('payment_value')} AS value FROM p GROUP BY month),
+mix AS (
+  SELECT month, payment_type, count(DISTINCT order_id) AS orders, {money('payment_value')} AS paid_value
+  FROM p GROUP BY month, payment_type
+)
+SELECT mix.month, payment_type, orders, CAST(orders AS DOUBLE) / n AS order_share, paid_value,
+       CASE WHEN value <> 0 THEN paid_value / value END AS value_share
+FROM mix JOIN whole ON mix.month IS NOT DISTINCT FROM whole.month"""
+
+
+def customer_segments(spark: SparkSession, folder: str, as_of: str = "2023-09-01 00:00:00") -> DataFrame:
+    """Every person's latest purchase, orders and spending up to ``as_of``, each scored from 1 to 5."""
+    people = segments.purchases_per_person(
+        read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_items"), read_table(spark, folder, "shoppers"), as_of
+    )
+    return segments.score_people(people)
+
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH own AS (
+  SELECT DISTINCT customer_unique_id, order_id, order_purchase_timestamp
+  FROM shop_orders JOIN shoppers USING (customer_id) WHERE order_purchase_timestamp <= TIMESTAMP '2023-09-01'
+),
+people AS (
+  SELECT customer_unique_id, max(order_purchase_timestamp) AS last_purchase, count(DISTINCT order_id) AS orders,
+         coalesce({money('price')}, 0) AS spent
+  FROM own LEFT JOIN order_items USING (order_id) GROUP BY customer_unique_id
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS money_score
+FROM people"""
+
+
+def distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many people bought in each month, quarter and year, from a table of daily sketches."""
+    path = new_run_dir(spark, "daily-buyers")
+    buyers.daily_buyers(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "shoppers")).write.parquet(path)
+    return buyers.buyers_per_period(spark.read.parquet(path))
+
+
+def product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every set of three or more products that at least two orders hold in full."""
+    return baskets.product_sets(read_table(spark, folder, "order_items"))

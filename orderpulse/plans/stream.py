@@ -385,3 +385,26 @@ ranked AS (
 SELECT order_id, event_type, layer, event_id, occurred_at, customer_id, customer_state, customer_city, order_status,
        order_value, freight_value, item_count, product_category
 FROM ranked WHERE place = 1"""
+
+
+def stalled_orders(spark: SparkSession, folder: str, days: float = 14, as_of: str = "2023-09-01 00:00:00") -> DataFrame:
+    """Undelivered orders without a new event on the topic for more than ``days`` days."""
+    root = new_run_dir(spark, "stalled-orders")
+    topic = _topic(spark, folder, root)
+    records = topic.read_stream(spark, max(1, FACT_BATCH_RECORDS // topic.segment_records))
+    _run(status.start_newest_events(records, f"{root}/newest", f"{root}/ckpt"))
+    return status.stalled_orders(spark, f"{root}/newest", as_of, days)
+
+
+STALLED_ORDERS_SQL = "WITH " + DECODED_TOPIC_CTE + """,
+used AS (
+  SELECT order_id, event_type, occurred_at,
+         list_position(['order_placed', 'order_approved', 'order_shipped', 'order_delivered'], event_type) AS rank
+  FROM topic_decoded WHERE order_id <> '' AND occurred_at IS NOT NULL
+),
+newest AS (
+  SELECT order_id, arg_max(event_type, (occurred_at, rank)) AS stage, max(occurred_at) AS stage_at
+  FROM used WHERE rank > 0 GROUP BY order_id HAVING max(rank) < 4
+)
+SELECT order_id, stage, stage_at, epoch_us(TIMESTAMP '2023-09-01' - stage_at) / 86400000000.0 AS days_waiting
+FROM newest WHERE stage_at < TIMESTAMP '2023-09-01' - INTERVAL 14 DAY"""

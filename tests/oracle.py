@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "shop_orders", "order_items", "shoppers", "products", "order_reviews", "event_store",
-    "topic_messages", "served_events", "served_items", "order_payments",
+    "topic_messages", "served_events", "served_items", "order_payments", "earlier_orders",
 )
 
 
