@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(?=[a-zA-Z/!?])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>|[^<]+|<", re.S)
+_MARKUP = re.compile(r"<(?=[a-zA-Z/!?])")
+_QUOTE_OR_END = re.compile("[>\"']")
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)")
 _NAMES = re.compile(r"\b(?:class|id|role|hidden)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements whose content is never shown as text.
-_SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "title", "math", "canvas"}
+_SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "title", "canvas", "annotation", "annotation-xml"}
 # Silent elements that hold no tags: only their own closing tag ends them, whatever stands before it.
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.I) for name in ("script", "style", "noscript", "iframe", "textarea", "title")}
 # A head counts as void: all it may hold is silent or void too, so the text of a page that leaves out </head> is kept.
@@ -34,6 +35,9 @@ _VOID = {"area", "base", "br", "col", "embed", "head", "hr", "img", "input", "li
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    # Formulas.
+    "math", "maction", "menclose", "merror", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt",
+    "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics",
 }
 # An opening tag of the first kind ends an open element of the second.
 _CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
@@ -52,14 +56,49 @@ ASIDE = {
 }
 _KIND = {name: kind for kind, names in ASIDE.items() for name in names} | {name: "main" for name in MAIN}
 
-_PATH, _WORDS, _HIDDEN = 192, 24, 20
+_PATH, _WORDS, _HIDDEN = 384, 64, 20
 _INPUT = _PATH + _WORDS + 4
 _MOST_BATCHED = 1 << 14
 
 
-def _named(path: tuple[str, ...]) -> list[str]:
-    """The names in a tag path with their parts: ``site-footer`` also counts as ``footer``."""
-    return [part for name in path for part in {name, *re.split(r"[-_]", name)} if part]
+def _names(element: str, given: list[str]) -> tuple[str, ...]:
+    """An element's name and the names its author gave it.
+
+    ``cookie-notice`` is also a ``notice``, but other parts of compound names say little. On elements
+    that hold a whole page or article, a name rarely means that all inside is something else.
+    """
+    if element in ("html", "body"):
+        return (element,)
+    if element in ("article", "main"):
+        return (element, *(name for name in given if _KIND.get(name, "main") in ("main", "comments")))
+    heads = (re.split("[-_]", name)[-1] for name in given if name not in _KIND)
+    return (element, *given, *(name for name in heads if name not in given and _KIND.get(name, "main") != "main"))
+
+
+def _pieces(html: str) -> Iterator[tuple[str, int]]:
+    """Texts and tags in turn, with the place after each; a place sent back is where to go on.
+
+    The time is proportional to the length, whatever is left unclosed: a quote that never ends is
+    taken as an ordinary character, and a tag that never ends takes the rest.
+    """
+    last = {quote: html.rfind(quote) for quote in "\"'"}
+    place = 0
+    while place < len(html):
+        start = _MARKUP.search(html, place)
+        if start is None or start.start() > place:
+            end = start.start() if start else len(html)
+        elif html.startswith("<!--", place):
+            end = html.find("-->", place + 4) + 3
+            end = end if end > 2 else len(html)
+        else:
+            end = place + 1
+            while (found := _QUOTE_OR_END.search(html, end)) and found[0] != ">":
+                end = html.find(found[0], found.end()) + 1 if found.start() < last[found[0]] else found.end()
+            if found is None:
+                return
+            end = found.end()
+        sent = yield html[place:end], end
+        place = end if sent is None else sent
 
 
 def blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
@@ -67,7 +106,8 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     found: list[tuple[tuple[str, ...], str]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
-    silent = ""
+    silent, depth = "", 0
+    unclosed: set[str] = set()
 
     def flush() -> None:
         if text:
@@ -76,43 +116,52 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
             if words:
                 found.append((tuple(n for _, names in stack for n in names), words))
 
-    html, place = html or "", 0
-    while match := _PIECE.match(html, place):
-        piece, place = match[0], match.end()
-        tag = _TAG.match(piece) if piece[0] == "<" and len(piece) > 1 else None
-        if tag and not tag[1] and not piece.endswith("/>") and (end := _RAW_END.get(tag[2].lower())):
-            closing = end.search(html, place)
+    html, jump = html or "", None
+    pieces = _pieces(html)
+    while True:
+        try:
+            piece, place = pieces.send(jump)
+        except StopIteration:
+            break
+        jump = None
+        tag = _TAG.match(piece)
+        name = tag[2].lower() if tag else ""
+        opens = tag is not None and not tag[1] and not piece.endswith("/>")
+        if opens and name in _RAW_END:
+            closing = None if name in unclosed else _RAW_END[name].search(html, place)
+            if closing is None:
+                unclosed.add(name)
             if closing or not silent:
-                place = closing.end() if closing else len(html)
-            if not silent:
-                flush()
+                jump = closing.end() if closing else len(html)
             continue
         if silent:
-            if tag and tag[1] and tag[2].lower() == silent:
-                silent = ""
+            if name == silent:
+                depth += 1 if opens else -1 if tag[1] else 0
+                silent = silent if depth else ""
             continue
         if tag is None:
-            if piece[:2] not in ("<!", "<?"):
+            if not _MARKUP.match(piece):
                 text.append(piece)
             continue
-        name = tag[2].lower()
         if name in _INLINE:
             if name == "br":
                 text.append(" ")
             continue
+        if name in _SILENT:
+            # What isn't shown doesn't end a line of text.
+            silent, depth = (name, 1) if opens else ("", 0)
+            continue
         flush()
         if tag[1]:
             for at in range(len(stack) - 1, -1, -1):
                 if stack[at][0] == name:
                     del stack[at:]
                     break
-        elif name in _SILENT:
-            silent = name if not piece.endswith("/>") else ""
         elif name not in _VOID:
             if stack and (stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(name, ())):
                 stack.pop()
-            extra = " ".join("".join(x) for x in _NAMES.findall(piece)).lower().split() if "=" in piece else []
-            stack.append((name, (name, *extra)))
+            given = " ".join("".join(x) for x in _NAMES.findall(piece)).lower().split() if "=" in piece else []
+            stack.append((name, _names(name, given)))
     flush()
     return found
 
@@ -127,7 +176,7 @@ _BUCKET_OF: dict[tuple[str, ...], np.ndarray] = {}
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     if (vector := _BUCKET_OF.get(path)) is None:
         vector = np.zeros(_PATH, np.float32)
-        for name in _named(path):
+        for name in path:
             vector[_bucket(name, _PATH)] = 1
         if len(_BUCKET_OF) > 20_000:
             _BUCKET_OF.clear()
@@ -140,8 +189,8 @@ def vectors(page: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
     x = np.zeros((len(page), _INPUT), np.float32)
     for i, (path, text) in enumerate(page):
         x[i, :_PATH] = _path_vector(path)
-        words = text.encode("utf-8", "replace").split()
-        marks = np.fromiter((len(w) * 7 + w[0] + w[-1] for w in words), np.int64, len(words)) % _WORDS
+        words = text.lower().encode("utf-8", "replace").split()
+        marks = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % _WORDS
         x[i, _PATH : _PATH + _WORDS] = np.bincount(marks, minlength=_WORDS) / len(words)
         x[i, -4:] = np.log1p(len(words)) / 5, text[-1] in ".!?", i / len(page), 1
     return x
@@ -215,7 +264,7 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[int]]
 
 def _label(path: tuple[str, ...]) -> float | None:
     """What a block's names say: 1 main text, 0 another part, None nothing. Other parts win."""
-    kinds = {_KIND.get(name) for name in _named(path)} - {None}
+    kinds = {_KIND.get(name) for name in path} - {None}
     return None if not kinds else float(kinds == {"main"})
 
 
@@ -246,12 +295,20 @@ def _varied(page: list, other: list, random: np.random.Generator) -> tuple[list,
         ]
         at = 0 if kind in ("header", "menu") else int(random.integers(0, len(rows) + 1)) if inside else len(rows)
         rows[at:at] = added
-    return [(path, text) for path, text, _ in rows], np.array([label for *_, label in rows], np.float32)
+    # Names that were never seen before must not count for or against a block.
+    strange: dict[tuple[str, ...], tuple[str, ...]] = {}
+    for path, *_ in rows:
+        if path not in strange:
+            strange[path] = (*path, *(f"x{n}" for n in random.integers(0, 1 << 20, int(random.integers(0, 4)))))
+    return [(strange[path], text) for path, text, _ in rows], np.array([label for *_, label in rows], np.float32)
 
 
-def train(pages: DataFrame, most: int = 400, steps: int = 500) -> BlockLabeller:
-    """Fit on at most about ``most`` pages of up to 200,000 characters, picked by a hash of their html."""
-    sized = pages.select(F.col("html").cast("string")).where("length(html) between 1 and 200000")
+def train(pages: DataFrame, most: int = 400, steps: int = 500, longest: int = 200_000, window: int = 80) -> BlockLabeller:
+    """Fit on a bounded sample: about ``most`` pages of up to ``longest`` characters, picked by a hash of their html.
+
+    Each step reads up to ``window`` neighbouring blocks of a page, from a random place.
+    """
+    sized = pages.select(F.col("html").cast("string")).where(F.length("html").between(1, longest))
     share = min(1.0, most / max(1, sized.count()))
     sample = sized.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
     found = [page for html in sorted(row.html for row in sample.collect()) if (page := blocks(html))]
@@ -264,7 +321,8 @@ def train(pages: DataFrame, most: int = 400, steps: int = 500) -> BlockLabeller:
     found = found or [[(("html", "body", "article", "p"), "text")]]
     for step in range(1, steps + 1):
         drawn = [_varied(found[a], found[b], random) for a, b in random.integers(0, len(found), (24, 2))]
-        drawn = [(vectors(page[:80]), labels[:80]) for page, labels in drawn if page]
+        cuts = [int(random.integers(0, max(1, len(page) - window + 1))) for page, _ in drawn]
+        drawn = [(vectors(page)[at : at + window], labels[at : at + window]) for at, (page, labels) in zip(cuts, drawn) if page]
         if not drawn:
             continue
         x, mirrored, lengths = _padded([page for page, _ in drawn])
