@@ -5,10 +5,13 @@ remainder by 97 for IBANs, ranges for addresses. Each kind has a score that word
 nearby can raise, and kinds that prove little by their form count only with such words.
 
 Patterns use possessive quantifiers, so that a long run of digits or letters is read once.
+Places of spans come from running sums, made in a few passes over the whole list, and texts are
+read in short pages, so the time follows the length of a text however many spans it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +43,7 @@ EXTRA = (
 )
 LEAST_SCORE = 0.6
 _NEARBY = 40
+_PAGE = 1024
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
 
 
@@ -75,31 +79,59 @@ def _confirmed(kind: str, hit: Column) -> Column:
     return mod_97(hit) if kind == "iban" else F.lit(True)
 
 
-def _found(text: Column, kind: Kind, rank: int) -> Column:
+def _running(values: Column, both: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, say by adding them up.
+
+    Every pass combines a value with the one twice as far back as in the pass before, so the number
+    of passes is the logarithm of the list's size.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    back = F.transform(passes, lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(back, values, lambda list_, d: F.transform(list_, lambda v, i: F.coalesce(both(v, F.get(list_, i - d)), v)))
+
+
+def _pages(text: Column) -> Column:
+    """The text in pages of equal length."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), F.lit(0))
+
+
+def _cut(pages: Column, start: Column, end: Column) -> Column:
+    """The part of a paged text from ``start`` to ``end`` (code points, end exclusive), or to the text's end."""
+    first = F.floor(start / _PAGE).cast("int")
+    count = F.floor((end - 1) / _PAGE).cast("int") - first + 1
+    return F.when(end > start, F.substring(F.array_join(F.slice(pages, first + 1, count), ""), start - first * _PAGE + 1, end - start)).otherwise("")
+
+
+def _found(text: Column, pages: Column, kind: Kind, rank: int) -> Column:
     """The kind's confirmed spans, as code points from 0, end exclusive."""
     hits, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,hit:string>>").alias("out"))
-    placed = F.aggregate(
-        F.zip_with(hits, F.slice(gaps, 1, F.greatest(F.size(hits), F.lit(0))), lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap"))),
-        start,
-        lambda a, x: F.struct(
-            (a["at"] + x["gap"] + F.length(x["hit"])).alias("at"),
-            F.concat(a["out"], F.array(F.struct((a["at"] + x["gap"]).alias("start"), x["hit"].alias("hit")))).alias("out"),
-        ),
-        lambda a: a["out"],
-    )
-    near = lambda s: F.lower(F.concat_ws(" ", F.substring(text, F.greatest(s["start"] - _NEARBY + 1, F.lit(1)), F.least(s["start"], F.lit(_NEARBY))), F.substring(text, s["start"] + F.length(s["hit"]) + 1, F.lit(_NEARBY))))
+    ends = _running(F.zip_with(hits, F.slice(gaps, 1, F.size(hits)), lambda hit, gap: F.length(gap) + F.length(hit)), lambda a, b: a + b)
+    placed = F.zip_with(hits, ends, lambda hit, end: F.struct((end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("hit")))
+    before = lambda s: _cut(pages, F.greatest(s["start"] - _NEARBY, F.lit(0)), s["start"])
+    after = lambda s: _cut(pages, s["end"], s["end"] + _NEARBY)
+    near = lambda s: F.lower(F.concat_ws(" ", before(s), after(s)))
     score = lambda s: F.lit(kind.score) + F.when(near(s).rlike(rf"\b({kind.context})"), 0.4).otherwise(0.0)
     spans = F.transform(
         F.filter(placed, lambda s: _confirmed(kind.name, s["hit"])),
         lambda s: F.struct(
-            s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-            (s["start"] + F.length(s["hit"])).alias("end"), F.least(score(s), F.lit(1.0)).alias("score"),
+            s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), s["end"].alias("end"), F.least(score(s), F.lit(1.0)).alias("score"),
         ),
     )
     return F.when(text.rlike(kind.hint), spans).otherwise(F.array().cast(_SPAN))
 
 
+def _untouched(spans: Column, others: int) -> Column:
+    """``spans``, sorted by start, without those of rank ``others`` or more that overlap one of a lower rank."""
+    own = lambda value: F.transform(spans, lambda s: F.when(s["rank"] < others, value(s)))
+    reached = _running(own(lambda s: s["end"]), F.greatest)
+    following = F.reverse(_running(F.reverse(own(lambda s: s["start"])), F.least))
+    # Zipped, so that neither list is worked out again for each span.
+    near = F.zip_with(reached, following, lambda a, b: F.struct(a.alias("reached"), b.alias("following")))
+    free = lambda s, n: (F.coalesce(n["reached"], F.lit(0)) <= s["start"]) & (F.coalesce(n["following"], s["end"]) >= s["end"])
+    kept = F.zip_with(spans, near, lambda s, n: F.when((s["rank"] < others) | free(s, n), s))
+    return F.filter(kept, lambda s: s.isNotNull())
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``pii``: spans by start, then kind (a column of this name is replaced).
 
@@ -109,11 +141,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``text``; a null text has no spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    base = F.concat(*[_found(text, kind, rank) for rank, kind in enumerate(BASE)])
-    more = F.filter(F.concat(*[_found(text, kind, rank) for rank, kind in enumerate(EXTRA, len(BASE))]), lambda s: s["score"] >= LEAST_SCORE)
-    kept = docs.drop("pii", "_base", "_more").withColumns({"_base": base, "_more": more})
-    free = F.filter("_more", lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return kept.withColumn("pii", F.array_sort(F.concat("_base", free))).drop("_base", "_more")
+    hinted = text.rlike("|".join(f"(?:{kind.hint})" for kind in BASE + EXTRA))
+    kept = docs.drop("pii", "_pages", "_spans").withColumn("_pages", F.when(hinted, _pages(text)))
+    found = [_found(text, F.col("_pages"), kind, rank) for rank, kind in enumerate(BASE + EXTRA)]
+    sure = F.filter(F.concat(*found), lambda s: (s["rank"] < len(BASE)) | (s["score"] >= LEAST_SCORE))
+    kept = kept.withColumn("_spans", F.when(hinted, F.array_sort(sure)))
+    none = F.array().cast(_SPAN)
+    return kept.withColumn("pii", F.when(F.size("_spans") > 0, _untouched(F.col("_spans"), len(BASE))).otherwise(none)).drop("_pages", "_spans")
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -121,10 +155,10 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Spans that overlap become one, under the kind that begins first. Null texts stay null.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    step = lambda a, s: F.when(
-        s["start"] >= a["at"],
-        F.struct(s["end"].alias("at"), F.concat(a["out"], F.array(F.concat(F.substring("text", a["at"] + 1, s["start"] - a["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))).alias("out")),
-    ).otherwise(F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out")))
-    rest = lambda a: F.concat(F.array_join(a["out"], ""), F.substring("text", a["at"] + 1, F.lit(1 << 30)))
-    return docs.withColumn("text", F.when(F.size("pii") > 0, F.aggregate("pii", start, step, rest)).otherwise(F.col("text")))
+    paged = docs.withColumn("_pages", F.when(F.size("pii") > 0, _pages(F.col("text"))))
+    paged = paged.withColumn("_reached", F.when(F.size("pii") > 0, _running(F.transform("pii", lambda s: s["end"]), F.greatest)))
+    reached = lambda i: F.coalesce(F.get("_reached", i), F.lit(0))
+    mark = lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+    pieces = F.transform("pii", lambda s, i: F.when(s["start"] >= reached(i - 1), F.concat(_cut(F.col("_pages"), reached(i - 1), s["start"]), mark(s))).otherwise(""))
+    rest = _cut(F.col("_pages"), reached(F.size("pii") - 1), F.length("text"))
+    return paged.withColumn("text", F.when(F.size("pii") > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(F.col("text"))).drop("_pages", "_reached")
