@@ -53,7 +53,7 @@ def similarity(a: Column, b: Column) -> Column:
     return total(F.least) / total(F.greatest)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, radius: int = 12) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, radius: int = 16) -> DataFrame:
     """doc_id, item_id, start (the window's first word, from 0) and similarity of each match.
 
     ``docs`` has doc_id and text, ``benchmark`` has item_id and text; other columns are ignored.

@@ -284,11 +284,11 @@ def sorted_groups(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
     words = _words(np.concatenate([text, np.zeros(length + 8, np.uint8)]), ">u8")
     order, group, depth = np.arange(len(at)), np.zeros(len(at), np.uint64), 0
     while depth < min(_SHALLOW, length) and len(order):
-        # Eight bytes at first; then the group's number and the next five.
-        taken = min(8 if depth == 0 else 5, length - depth)
+        # Eight bytes at first; then the group's number and as many as fit beside it.
+        taken = min(8 if depth == 0 else min(7, (64 - int(group[-1]).bit_length()) // 8), length - depth)
         key = words[at[order] + depth].astype(np.uint64) >> np.uint64(64 - 8 * taken)
         if depth:
-            key |= group << np.uint64(40)
+            key |= group << np.uint64(8 * taken)
         by = np.argsort(key)
         order, key = order[by], key[by]
         new = np.concatenate([[True], key[1:] != key[:-1]])
