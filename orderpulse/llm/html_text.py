@@ -295,11 +295,12 @@ def _varied(page: list, other: list, random: np.random.Generator) -> tuple[list,
         ]
         at = 0 if kind in ("header", "menu") else int(random.integers(0, len(rows) + 1)) if inside else len(rows)
         rows[at:at] = added
-    # Names that were never seen before must not count for or against a block.
+    # Names that were never seen before must not count for or against a block. Half of the pages get some.
     strange: dict[tuple[str, ...], tuple[str, ...]] = {}
+    odd = int(random.random() < 0.5)
     for path, *_ in rows:
         if path not in strange:
-            strange[path] = (*path, *(f"x{n}" for n in random.integers(0, 1 << 20, int(random.integers(0, 4)))))
+            strange[path] = (*path, *(f"x{n}" for n in random.integers(0, 1 << 20, int(random.integers(0, 4)) * odd)))
     return [(strange[path], text) for path, text, _ in rows], np.array([label for *_, label in rows], np.float32)
 
 
