@@ -3,8 +3,8 @@ stream event store, feed the stream facts, and reconcile with the batch layer.
 
 Jobs that read the topic "as a stream" first lay the exported topic records out
 as the file-backed topic (segments of at most 500 records), then run Structured
-Streaming over it with an available-now trigger, so every micro-batch is bounded
-and the job stops by itself once everything present at its start is done.
+Streaming over it, so every micro-batch is bounded and the job stops by itself
+once everything present at its start is done.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from orderpulse.plans.sql_common import STREAM_FACTS_CTE, DECODED_TOPIC_CTE
 from orderpulse.session import new_run_dir
 from orderpulse.sources.exports import read_table
 from orderpulse.sources.topic import SEGMENT_RECORDS, FileTopic
+from orderpulse.sources.topic_stream import drain
 from orderpulse.streaming import facts as stream_facts
 from orderpulse.streaming import ingest, status
 
@@ -89,11 +90,8 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     def keep(batch: DataFrame, batch_id: int) -> None:
         ingest.write_batch(batch, out, batch_id)
 
-    query = (
-        topic.read_stream(spark).writeStream.foreachBatch(keep)
-        .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start()
-    )
-    _run(query)
+    records = topic.read_stream_in_order(spark)
+    drain(records.writeStream.foreachBatch(keep).option("checkpointLocation", f"{root}/ckpt").start())
     return spark.read.schema(sc.TOPIC_RECORD).parquet(out).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
@@ -174,9 +172,9 @@ def _facts(spark: SparkSession, folder: str, with_kpis: bool,
     root = new_run_dir(spark, "stream-facts")
     topic = _topic(spark, folder, root)
     facts_path, kpis_root = f"{root}/stream_facts", (f"{root}/kpis" if with_kpis else None)
-    segments = max(1, batch_records // topic.segment_records)
-    _run(stream_facts.start_stream_facts(spark, topic.read_stream(spark, segments), facts_path,
-                                         f"{root}/ckpt-facts", kpis_root))
+    records = topic.read_stream_in_order(spark, batch_records)
+    drain(stream_facts.start_stream_facts(spark, records, facts_path, f"{root}/ckpt-facts", kpis_root,
+                                          available_now=False, every="0 seconds"))
     return facts_path, kpis_root
 
 
