@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderpulse.operators import baskets, buyers, sales, segments
+from orderpulse.operators import baskets, buyers, late_delivery, sales, segments
 from orderpulse.plans.sql_common import ORDERS_WITH_CUSTOMER_CTE, VALID_REVIEW_TIME, money
 from orderpulse.session import new_run_dir
 from orderpulse.sources.exports import read_table
@@ -163,3 +165,15 @@ def distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
 def product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Every set of three or more products that at least two orders hold in full."""
     return baskets.product_sets(read_table(spark, folder, "order_items"))
+
+
+def late_delivery_risk(spark: SparkSession, folder: str, cut_off: str = "2023-01-01 00:00:00") -> DataFrame:
+    """How likely each order placed from ``cut_off`` on is to miss its promised day, learnt from those delivered before.
+
+    The model is saved, and scores with ``late_delivery.score`` whenever new orders come.
+    """
+    orders, items, customers = (read_table(spark, folder, name) for name in ("shop_orders", "order_items", "shoppers"))
+    path = new_run_dir(spark, "late-delivery-model")
+    late_delivery.train(orders, items, customers, cut_off).save(path)
+    placed = orders.where(F.col("order_purchase_timestamp") >= F.lit(cut_off).cast("timestamp_ntz"))
+    return late_delivery.score(PipelineModel.load(path), placed, items, customers)
