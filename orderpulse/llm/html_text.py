@@ -10,6 +10,7 @@ so that the labeller also learns from the words and the place of a block.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -307,12 +308,24 @@ def _varied(page: list, other: list, random: np.random.Generator) -> tuple[list,
 def train(pages: DataFrame, most: int = 400, steps: int = 500, longest: int = 200_000, window: int = 80) -> BlockLabeller:
     """Fit on a bounded sample: about ``most`` pages of up to ``longest`` characters, picked by a hash of their html.
 
-    Each step reads up to ``window`` neighbouring blocks of a page, from a random place.
+    Each step reads up to ``window`` neighbouring blocks of a page, from a random place. One task does it, as
+    its arrays are small: there numpy keeps to one thread, where on the driver idle threads would keep all cores busy.
     """
     sized = pages.select(F.col("html").cast("string")).where(F.length("html").between(1, longest))
     share = min(1.0, most / max(1, sized.count()))
     sample = sized.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
-    found = [page for html in sorted(row.html for row in sample.collect()) if (page := blocks(html))]
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = fit([html for batch in batches for html in batch["html"]], steps, window)
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    found = sample.coalesce(1).mapInPandas(fitted, "model binary").collect()
+    return pickle.loads(found[0].model) if found else fit([], steps, window)
+
+
+def fit(htmls: list[str], steps: int, window: int) -> BlockLabeller:
+    """Fit on these pages, in whatever order they come."""
+    found = [page for html in sorted(htmls) if (page := blocks(html))]
     random = np.random.default_rng(3)
     w = random.normal(0, 0.15, (2, _INPUT, 4 * _HIDDEN)).astype(np.float32)
     u = random.normal(0, 0.2, (2, _HIDDEN, 4 * _HIDDEN)).astype(np.float32)
