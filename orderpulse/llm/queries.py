@@ -55,7 +55,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """How much personal data each document holds, and where."""
     found = pii.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("pii", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind.name}") for i, kind in enumerate(pii.BASE)]
+    # A second parameter of the inner function would be given the span's place in the list.
+    count = lambda kind: F.size(F.filter("pii", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind.name).alias(f"n_{kind.name}") for kind in pii.BASE]
     base = F.filter("pii", lambda s: s["rank"] < len(pii.BASE))
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("pii")).alias("spans"))
 

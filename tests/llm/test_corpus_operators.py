@@ -18,6 +18,7 @@ from orderpulse.llm import (
     packing,
     passages,
     pii,
+    queries,
     simhash,
     toxicity,
 )
@@ -137,6 +138,14 @@ def test_personal_data_matches_plain_patterns(spark, documents):
     assert "😀 [EMAIL] [IP]" in {r.text for r in pii.redact(pii.find_personal_data(made)).collect()}
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Invented addresses and numbers; the order of kinds in a text differs from their order in the list.
+    texts = ["+1 (555) 010-9999, 10.0.0.1 and a@b.co, c@d.co", "4111 1111 1111 1111", "10.0.0.1 10.0.0.2 10.0.0.3", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.personal_data(spark, scratch).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, found.collect())) == [(0, 2, 1, 0, 1), (1, 0, 0, 1, 0), (2, 0, 3, 0, 0), (3, 0, 0, 0, 0)]
+
+
 def test_very_long_texts(spark, ranks):
     # Made-up runs that make patterns and word splitters work hardest.
     runs = ["1", "1 ", "a.", "a@", "1.", "+1 ", "word ", "é", "AB12 ", " "]
