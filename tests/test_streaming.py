@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderpulse import schemas as sc
+from orderpulse.plans import stream
 from orderpulse.sources.topic import FileTopic
 from orderpulse.streaming import facts as stream_facts
 from orderpulse.streaming import ingest
@@ -117,11 +118,25 @@ def test_fact_batch_failing_after_its_write_adds_nothing_on_replay(spark, scratc
 def test_restart_stops_before_the_end(spark, small, caplog):
     from oracle import compare
 
-    from orderpulse.plans import stream
-
     with caplog.at_level("INFO", logger="orderpulse.plans.stream"):
         found = stream.stream_restart(spark, small, segment_records=20)
     ok, message = compare(found, small, stream.STREAM_RESTART_SQL)
     assert ok, message
     (halfway,) = [r.args[0] for r in caplog.records if r.msg.startswith("stopped with")]
     assert 0 < halfway < found.filter("store = 'stream_events'").first()["rows"]
+
+
+def made_up_topic(spark, folder):
+    """Messages of two partitions, every 100th of them broken; returns their places."""
+    places = [(p, o) for p in (0, 1) for o in range(4500)]
+    rows = [(f"o{p}-{o}", b"{bad" if o % 100 == 0 else message(f"o{p}-{o}", "order_placed"), p, o) for p, o in places]
+    records(spark, rows).write.parquet(f"{folder}/topic_messages.parquet")
+    return places
+
+
+def test_shares_of_a_topic_lose_and_repeat_nothing(spark, scratch):
+    places = made_up_topic(spark, scratch)
+    shares = FileTopic(f"{scratch}/shares").write_shares(spark.read.parquet(f"{scratch}/topic_messages.parquet"), most=4)
+    assert len(shares) == 2
+    assert sorted((r.partition, r.offset) for share in shares for r in share.read(spark).collect()) == places
+    assert stream.drain_stream(spark, scratch).collect() == [(9000, 8910, 90)]
