@@ -140,3 +140,9 @@ def test_shares_of_a_topic_lose_and_repeat_nothing(spark, scratch):
     assert len(shares) == 2
     assert sorted((r.partition, r.offset) for share in shares for r in share.read(spark).collect()) == places
     assert stream.drain_stream(spark, scratch).collect() == [(9000, 8910, 90)]
+
+
+def test_rejects_of_all_consumers_are_kept(spark, scratch):
+    places = made_up_topic(spark, scratch)
+    bad = stream.quarantine_messages(spark, scratch).select("kafka_partition", "kafka_offset").collect()
+    assert sorted(map(tuple, bad)) == [(p, o) for p, o in places if o % 100 == 0]
