@@ -146,3 +146,8 @@ def test_rejects_of_all_consumers_are_kept(spark, scratch):
     places = made_up_topic(spark, scratch)
     bad = stream.quarantine_messages(spark, scratch).select("kafka_partition", "kafka_offset").collect()
     assert sorted(map(tuple, bad)) == [(p, o) for p, o in places if o % 100 == 0]
+
+
+def test_every_record_is_delivered_once(spark, scratch):
+    places = made_up_topic(spark, scratch)
+    assert sorted(map(tuple, stream.read_topic(spark, scratch).select("partition", "offset").collect())) == places
