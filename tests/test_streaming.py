@@ -151,3 +151,9 @@ def test_rejects_of_all_consumers_are_kept(spark, scratch):
 def test_every_record_is_delivered_once(spark, scratch):
     places = made_up_topic(spark, scratch)
     assert sorted(map(tuple, stream.read_topic(spark, scratch).select("partition", "offset").collect())) == places
+
+
+def test_events_of_all_consumers_are_stored_once(spark, scratch):
+    places = made_up_topic(spark, scratch)
+    stored = stream.stream_ingest(spark, scratch).select("kafka_partition", "kafka_offset").collect()
+    assert sorted(map(tuple, stored)) == [(p, o) for p, o in places if o % 100]
