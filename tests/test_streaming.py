@@ -157,3 +157,10 @@ def test_events_of_all_consumers_are_stored_once(spark, scratch):
     places = made_up_topic(spark, scratch)
     stored = stream.stream_ingest(spark, scratch).select("kafka_partition", "kafka_offset").collect()
     assert sorted(map(tuple, stored)) == [(p, o) for p, o in places if o % 100]
+
+
+def test_progress_counts_the_batches_of_all_consumers(spark, scratch):
+    made_up_topic(spark, scratch)
+    steps = sorted(stream.stream_progress(spark, scratch).collect())
+    assert max(s["read"] for s in steps) <= 500 and sum(s["read"] for s in steps) == 9000
+    assert steps[-1]["running_stored"] == 8910
