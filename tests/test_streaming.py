@@ -164,3 +164,11 @@ def test_progress_counts_the_batches_of_all_consumers(spark, scratch):
     steps = sorted(stream.stream_progress(spark, scratch).collect())
     assert max(s["read"] for s in steps) <= 500 and sum(s["read"] for s in steps) == 9000
     assert steps[-1]["running_stored"] == 8910
+
+
+def test_fact_batches_report_messages_and_new_facts(spark, scratch, caplog):
+    stream_facts.stream_fact_table(f"{scratch}/facts").create(spark)
+    batch = records(spark, [("o1", message("o1", "order_placed"), 0, 0), ("o1", message("o1", "order_placed"), 0, 1), ("o2", b"{bad", 0, 2)])
+    with caplog.at_level("INFO", logger="orderpulse.streaming.facts"):
+        stream_facts.facts_batch(spark, f"{scratch}/facts", None)(batch, 0)
+    assert [r.args for r in caplog.records] == [(0, 3, 1)]
