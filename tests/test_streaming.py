@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from orderpulse import schemas as sc
 from orderpulse.plans import stream
 from orderpulse.sources.topic import FileTopic
+from orderpulse.sources.topic_stream import drain
 from orderpulse.streaming import facts as stream_facts
 from orderpulse.streaming import ingest
 
@@ -172,3 +173,13 @@ def test_fact_batches_report_messages_and_new_facts(spark, scratch, caplog):
     with caplog.at_level("INFO", logger="orderpulse.streaming.facts"):
         stream_facts.facts_batch(spark, f"{scratch}/facts", None)(batch, 0)
     assert [r.args for r in caplog.records] == [(0, 3, 1)]
+
+
+def test_long_topics_take_a_fixed_number_of_fact_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream, "FACT_BATCHES", 3)
+    rows = [(f"o{i}", message(f"o{i}", "order_placed"), i % 2, i // 2) for i in range(60)]
+    records(spark, rows).write.parquet(f"{scratch}/topic_messages.parquet")
+    facts_path, _, start = stream._facts_job(spark, scratch, f"{scratch}/job", least_records=5)
+    drain(start())
+    facts = stream_facts.stream_fact_table(facts_path)
+    assert [facts.read(spark, load=str(n)).count() for n in range(4)] == [20, 20, 20, 0]
