@@ -183,3 +183,9 @@ def test_long_topics_take_a_fixed_number_of_fact_batches(spark, scratch, monkeyp
     drain(start())
     facts = stream_facts.stream_fact_table(facts_path)
     assert [facts.read(spark, load=str(n)).count() for n in range(4)] == [20, 20, 20, 0]
+
+
+def test_restart_with_several_consumers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream, "FACT_BATCHES", 3)
+    made_up_topic(spark, scratch)
+    assert sorted(map(tuple, stream.stream_restart(spark, scratch).collect())) == [("stream_events", 8910, 8910), ("stream_facts", 8910, 8910)]
