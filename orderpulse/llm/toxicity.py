@@ -229,7 +229,7 @@ def _features(spelling: Spelling):
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, epochs: int = 12, least_documents: int = 4) -> ToxicityModel:
-    """Fit the character model on the texts of ``docs`` and the scorer on about ``per_label`` documents of each label.
+    """Fit the character model and the list of frequent words on all texts of ``docs``, and the scorer on about ``per_label`` documents of each label.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1; other values don't count).
     Features found in fewer than ``least_documents`` documents of the sample are left out.
@@ -238,7 +238,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, epochs: int
     # Labels are sampled before texts are fetched. The sample is bounded, so it goes to the texts, not they to it.
     chosen = written(per_class(labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)"), "toxic", per_label), "labels")
     sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "labelled-texts")
-    spelling = Spelling(characters, frequent_words(sample, least_documents))
+    spelling = Spelling(characters, frequent_words(docs, least_documents))
     found = sample.select("toxic", F.col("text").cast("string")).mapInArrow(_features(spelling), "toxic int, buckets binary").collect()
     data = sorted((row.toxic, bytes(row.buckets)) for row in found)
     weights = np.zeros(_BUCKETS)

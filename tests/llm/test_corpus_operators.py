@@ -247,6 +247,13 @@ def test_toxicity(spark):
     assert [int(r.toxicity >= 0.3) for r in found] == [label for _, label in tests]
 
 
+def test_frequent_words_come_from_all_texts(spark):
+    # Made-up texts; only the first two have a label.
+    docs = spark.createDataFrame([(i, "plain words" if i < 2 else "rarely labelled") for i in range(8)], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int"))
+    assert set(model.spelling.words) == {"rarely", "labelled"}
+
+
 def test_page_text(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
     model = html_text.train(pages)
