@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderpulse import schemas as sc
@@ -189,3 +190,17 @@ def test_restart_with_several_consumers(spark, scratch, monkeypatch):
     monkeypatch.setattr(stream, "FACT_BATCHES", 3)
     made_up_topic(spark, scratch)
     assert sorted(map(tuple, stream.stream_restart(spark, scratch).collect())) == [("stream_events", 8910, 8910), ("stream_facts", 8910, 8910)]
+
+
+@pytest.fixture
+def decoded_plans(monkeypatch):
+    """One entry for each time that the plan of decoding is built."""
+    built, decode = [], ingest.decode_messages
+    monkeypatch.setattr(ingest, "decode_messages", lambda records: built.append(records.isStreaming) or decode(records))
+    return built
+
+
+def test_rejects_come_from_one_plan_for_each_consumer(spark, scratch, decoded_plans):
+    made_up_topic(spark, scratch)
+    assert stream.quarantine_messages(spark, scratch).count() == 90
+    assert decoded_plans == [True, True]
