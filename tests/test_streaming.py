@@ -204,3 +204,9 @@ def test_rejects_come_from_one_plan_for_each_consumer(spark, scratch, decoded_pl
     made_up_topic(spark, scratch)
     assert stream.quarantine_messages(spark, scratch).count() == 90
     assert decoded_plans == [True, True]
+
+
+def test_events_come_from_one_plan_for_each_consumer(spark, scratch, decoded_plans):
+    made_up_topic(spark, scratch)
+    assert stream.stream_ingest(spark, scratch).count() == 8910
+    assert decoded_plans == [True, True]
