@@ -210,3 +210,9 @@ def test_events_come_from_one_plan_for_each_consumer(spark, scratch, decoded_pla
     made_up_topic(spark, scratch)
     assert stream.stream_ingest(spark, scratch).count() == 8910
     assert decoded_plans == [True, True]
+
+
+def test_progress_comes_from_one_plan_for_each_consumer(spark, scratch, decoded_plans):
+    made_up_topic(spark, scratch)
+    assert stream.stream_progress(spark, scratch).count() == 18
+    assert decoded_plans == [True, True]
