@@ -66,4 +66,10 @@ def insert_if_absent(spark: SparkSession, root: str, table: str, winners: DataFr
     ``winners`` holds one row per key (see ``operators.facts.fact_rows``). A retried or
     repeated insert adds nothing. Returns ``attempted`` (winners offered) and ``inserted``.
     """
-    return fact_table(root, table).insert(winners)
+    target = fact_table(root, table)
+    if not target.is_new(spark):
+        # A repeated load offers only known keys. That shows in the keys alone, before any whole row is moved.
+        keys = target.count_keys(winners)
+        if not keys["absent"]:
+            return {"attempted": keys["attempted"], "inserted": 0}
+    return target.insert(winners)
