@@ -214,5 +214,5 @@ def test_events_come_from_one_plan_for_each_consumer(spark, scratch, decoded_pla
 
 def test_progress_comes_from_one_plan_for_each_consumer(spark, scratch, decoded_plans):
     made_up_topic(spark, scratch)
-    assert stream.stream_progress(spark, scratch).count() == 18
+    assert sum(step.read for step in stream.stream_progress(spark, scratch).collect()) == 9000
     assert decoded_plans == [True, True]
