@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.times import micros_between
 from orderpulse.operators.joins import left_join_by_key
+from orderpulse.session import new_run_dir
 
 MICROS_PER_DAY = 86_400_000_000
 # Risk falls with the days promised, steeply at first: a line that may bend at each of these days.
@@ -61,12 +62,16 @@ def train(orders: DataFrame, items: DataFrame, customers: DataFrame, cut_off: st
         (F.col("id") == 0).cast("double").alias("late"),
     ).withColumn("promised", F.lit(25.0))
     rows = seen.withColumn("weight", F.lit(1.0)).unionByName(assumed.withColumn("weight", F.lit(0.05)))
-    return Pipeline(stages=[
+    model = Pipeline(stages=[
         StringIndexer(inputCol="state", outputCol="state_number", handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCol="state_number", outputCol="state_flags"),
         VectorAssembler(inputCols=[*numbers, "state_flags"], outputCol="features"),
         LogisticRegression(labelCol="late", weightCol="weight", regParam=0.001, maxIter=100),
     ]).fit(rows)
+    # A fitted model holds on to its session, which can't always be sent to tasks; a stored one does not.
+    path = new_run_dir(spark, "late-delivery-model")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
