@@ -216,3 +216,22 @@ def test_progress_comes_from_one_plan_for_each_consumer(spark, scratch, decoded_
     made_up_topic(spark, scratch)
     assert sum(step.read for step in stream.stream_progress(spark, scratch).collect()) == 9000
     assert decoded_plans == [True, True]
+
+
+def test_ingest_checkpoints_are_quick_on_local_files(spark, scratch, monkeypatch):
+    made_up_topic(spark, scratch)
+    seen, run = [], stream._run
+    monkeypatch.setattr(stream, "_run", lambda *queries: seen.append(spark.conf.get(ingest.CHECKPOINT_FILES, None)) or run(*queries))
+    assert stream.stream_ingest(spark, scratch).count() == 8910
+    assert seen == [ingest.RENAMED_BY_FILE_SYSTEM]
+    assert spark.conf.get(ingest.CHECKPOINT_FILES, None) is None
+
+
+def test_a_chosen_way_to_write_checkpoints_stays(spark, scratch):
+    spark.conf.set(ingest.CHECKPOINT_FILES, "chosen")
+    try:
+        with ingest.quick_checkpoints(spark, scratch):
+            assert spark.conf.get(ingest.CHECKPOINT_FILES) == "chosen"
+        assert spark.conf.get(ingest.CHECKPOINT_FILES) == "chosen"
+    finally:
+        spark.conf.unset(ingest.CHECKPOINT_FILES)
