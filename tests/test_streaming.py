@@ -235,3 +235,11 @@ def test_a_chosen_way_to_write_checkpoints_stays(spark, scratch):
         assert spark.conf.get(ingest.CHECKPOINT_FILES) == "chosen"
     finally:
         spark.conf.unset(ingest.CHECKPOINT_FILES)
+
+
+def test_progress_comes_from_two_consumers_for_each_core(spark, scratch, monkeypatch):
+    made_up_topic(spark, scratch)
+    most, write = [], FileTopic.write_shares
+    monkeypatch.setattr(FileTopic, "write_shares", lambda topic, rows, limit: most.append(limit) or write(topic, rows, limit))
+    assert sum(step.read for step in stream.stream_progress(spark, scratch).collect()) == 9000
+    assert most == [2 * spark.sparkContext.defaultParallelism]
